@@ -281,3 +281,177 @@ def net_variance_matrix(detail: DataFrame, rows: str, columns: str, values: Sequ
     extra job to discover them. Combinations without cells stay NULL.
     """
     return detail.groupBy(rows).pivot(columns, list(values)).agg(F.sum("impact").cast(TOTAL))
+
+
+# Reference SQL for the measures, over a relation ``detail`` built by VARIANCE_DETAIL_BODY.
+
+VARIANCE_DETAIL_BODY = """
+SELECT x.month_start_date, d.year, d.quarter, d.month_number, d.month_name, d.year_month,
+       x.department_id, dp.department_name, dp.department_group, x.category_id, c.category_name, c.category_group,
+       x.region_id, r.region_name, x.account_type, x.total_actual, x.total_budget, x.variance_amount,
+       x.variance_pct, x.variance_status,
+       CAST(CASE WHEN x.account_type = 'Revenue' THEN x.variance_amount
+                 WHEN x.account_type = 'Expense' THEN -x.variance_amount END AS DECIMAL(38,2)) AS impact
+FROM cells x
+JOIN dim_date d ON x.month_start_date = d.date
+JOIN dim_department dp ON x.department_id = dp.department_id
+JOIN dim_category c ON x.category_id = c.category_id
+JOIN dim_region r ON x.region_id = r.region_id
+"""
+
+
+def over_detail(body: str) -> str:
+    """Statement text that runs ``body`` after defining ``detail`` (follows a ``WITH cells AS`` clause)."""
+    return f", detail AS ({VARIANCE_DETAIL_BODY}) {body}"
+
+
+_SUMS_SQL = """
+CAST(COALESCE(SUM(CASE WHEN account_type = 'Revenue' THEN total_actual END), 0) AS DECIMAL(38,2)) AS ar,
+CAST(COALESCE(SUM(CASE WHEN account_type = 'Revenue' THEN total_budget END), 0) AS DECIMAL(38,2)) AS br,
+CAST(COALESCE(SUM(CASE WHEN account_type = 'Expense' THEN total_actual END), 0) AS DECIMAL(38,2)) AS ae,
+CAST(COALESCE(SUM(CASE WHEN account_type = 'Expense' THEN total_budget END), 0) AS DECIMAL(38,2)) AS be
+"""
+
+FINANCIAL_KPIS_BODY = f"""
+SELECT ar AS actual_revenue, br AS budget_revenue, ae AS actual_expense, be AS budget_expense,
+       CAST(ar - ae AS DECIMAL(38,2)) AS actual_net, CAST(br - be AS DECIMAL(38,2)) AS budget_net,
+       CAST(ar - br AS DECIMAL(38,2)) AS revenue_variance, CAST(be - ae AS DECIMAL(38,2)) AS expense_variance,
+       CAST((ar - br) + (be - ae) AS DECIMAL(38,2)) AS net_variance,
+       CASE WHEN br + be <> 0 THEN 100.0 * CAST(ar + ae AS DOUBLE) / CAST(br + be AS DOUBLE) END AS utilization_pct
+FROM (SELECT {_SUMS_SQL} FROM detail) t
+"""
+
+FINANCIAL_LINE_MATRIX_BODY = f"""
+SELECT 1 AS line_order, 'Revenue' AS line_name, actual_revenue AS actual, budget_revenue AS budget,
+       revenue_variance AS variance FROM ({FINANCIAL_KPIS_BODY}) k
+UNION ALL SELECT 2, 'Expense', actual_expense, budget_expense, expense_variance FROM ({FINANCIAL_KPIS_BODY}) k
+UNION ALL SELECT 3, 'Net Result', actual_net, budget_net, net_variance FROM ({FINANCIAL_KPIS_BODY}) k
+"""
+
+MONTHLY_VARIANCE_TREND_BODY = f"""
+SELECT month_start_date, CAST(ar + ae AS DECIMAL(38,2)) AS actual_total, CAST(br + be AS DECIMAL(38,2)) AS budget_total,
+       CAST((ar - br) + (be - ae) AS DECIMAL(38,2)) AS net_variance,
+       CASE WHEN br + be <> 0 THEN 100.0 * CAST(ar + ae AS DOUBLE) / CAST(br + be AS DOUBLE) END AS utilization_pct
+FROM (SELECT month_start_date, {_SUMS_SQL} FROM detail GROUP BY month_start_date) t
+"""
+
+
+def _drivers_sql(name: str) -> str:
+    return f"""
+SELECT {name}, net_variance, CAST(ABS(net_variance) AS DECIMAL(38,2)) AS abs_net_variance, variance_rank
+FROM (SELECT {name}, net_variance, CAST(RANK() OVER (ORDER BY ABS(net_variance) DESC) AS INTEGER) AS variance_rank
+      FROM (SELECT {name}, CAST(SUM(impact) AS DECIMAL(38,2)) AS net_variance FROM detail GROUP BY {name}) g
+      WHERE net_variance IS NOT NULL) r
+WHERE variance_rank <= 10
+"""
+
+
+CATEGORY_VARIANCE_DRIVERS_BODY = _drivers_sql("category_name")
+DEPARTMENT_VARIANCE_DRIVERS_BODY = _drivers_sql("department_name")
+
+DEPARTMENT_UTILIZATION_GAP_BODY = f"""
+SELECT department_name,
+       CASE WHEN br + be <> 0 THEN 100.0 * CAST(ar + ae AS DOUBLE) / CAST(br + be AS DOUBLE) - 100.0 END
+         AS headline_gap_pct,
+       CASE WHEN be <> 0 THEN 100.0 * CAST(ae AS DOUBLE) / CAST(be AS DOUBLE) - 100.0 END AS expense_gap_pct
+FROM (SELECT department_name, {_SUMS_SQL} FROM detail GROUP BY department_name) t
+"""
+
+DEPARTMENT_PERFORMANCE_BODY = f"""
+SELECT department_name, ae AS actual_expense, be AS budget_expense, CAST(ar - br AS DECIMAL(38,2)) AS revenue_variance,
+       CAST(be - ae AS DECIMAL(38,2)) AS expense_variance, CAST((ar - br) + (be - ae) AS DECIMAL(38,2)) AS net_variance
+FROM (SELECT department_name, {_SUMS_SQL} FROM detail GROUP BY department_name) t
+"""
+
+UNFAVORABLE_CATEGORY_DRIVERS_BODY = """
+SELECT department_name, category_name, net_variance, driver_rank FROM (
+  SELECT department_name, category_name, net_variance,
+         CAST(RANK() OVER (PARTITION BY department_name ORDER BY net_variance) AS INTEGER) AS driver_rank
+  FROM (SELECT department_name, category_name, CAST(SUM(impact) AS DECIMAL(38,2)) AS net_variance
+        FROM detail GROUP BY department_name, category_name) g
+  WHERE net_variance < 0) r
+WHERE driver_rank <= 3
+"""
+
+DEPARTMENT_VARIANCE_EXTREMES_BODY = f"""
+, perf AS ({DEPARTMENT_PERFORMANCE_BODY})
+SELECT * FROM (SELECT 'smallest' AS extreme, department_name, net_variance FROM perf
+               ORDER BY ABS(net_variance), department_name LIMIT 1) a
+UNION ALL
+SELECT * FROM (SELECT 'largest', department_name, net_variance FROM perf
+               ORDER BY ABS(net_variance) DESC, department_name LIMIT 1) b
+"""
+
+DEPARTMENTS_OVER_BUDGET_BODY = f"""
+SELECT COUNT(*) FILTER (WHERE actual_expense > budget_expense) AS departments_over_budget
+FROM ({DEPARTMENT_PERFORMANCE_BODY}) p
+"""
+
+REGION_PERFORMANCE_BODY = f"""
+SELECT region_name, ar AS actual_revenue, br AS budget_revenue, ae AS actual_expense, be AS budget_expense,
+       CAST(ar - br AS DECIMAL(38,2)) AS revenue_variance, CAST(be - ae AS DECIMAL(38,2)) AS expense_variance,
+       CAST((ar - br) + (be - ae) AS DECIMAL(38,2)) AS net_variance
+FROM (SELECT region_name, {_SUMS_SQL} FROM detail GROUP BY region_name) t
+"""
+
+WORST_REGION_BODY = f"""
+SELECT region_name, net_variance FROM ({REGION_PERFORMANCE_BODY}) p ORDER BY net_variance, region_name LIMIT 1
+"""
+
+GROSS_UNFAVORABLE_BY_CATEGORY_BODY = """
+SELECT category_name,
+       CAST(COALESCE(SUM(CASE WHEN impact < 0 THEN impact END), 0) AS DECIMAL(38,2)) AS gross_unfavorable
+FROM detail GROUP BY category_name
+"""
+
+UNFAVORABLE_VARIANCE_TOTAL_BODY = """
+SELECT CAST(COALESCE(SUM(CASE WHEN impact < 0 THEN impact END), 0) AS DECIMAL(38,2)) AS unfavorable_variance
+FROM detail
+"""
+
+LARGEST_VARIANCE_DRIVER_BODY = f"""
+SELECT category_name, gross_unfavorable FROM ({GROSS_UNFAVORABLE_BY_CATEGORY_BODY}) g
+ORDER BY gross_unfavorable, category_name LIMIT 1
+"""
+
+WORST_DEPARTMENT_REGION_BODY = """
+SELECT department_name || ' - ' || region_name AS label, net_variance
+FROM (SELECT department_name, region_name, CAST(SUM(impact) AS DECIMAL(38,2)) AS net_variance
+      FROM detail GROUP BY department_name, region_name) g
+WHERE net_variance IS NOT NULL
+ORDER BY net_variance, label LIMIT 1
+"""
+
+VARIANCE_DRILLDOWN_BODY = """
+SELECT 3 AS level, department_group, department_name, category_name,
+       CAST(SUM(total_actual) AS DECIMAL(38,2)) AS total_actual, CAST(SUM(total_budget) AS DECIMAL(38,2)) AS total_budget,
+       CAST(SUM(variance_amount) AS DECIMAL(38,2)) AS variance_amount,
+       CAST(COALESCE(SUM(impact), 0) AS DECIMAL(38,2)) AS net_variance
+FROM detail GROUP BY department_group, department_name, category_name
+UNION ALL
+SELECT 2, department_group, department_name, NULL, CAST(SUM(total_actual) AS DECIMAL(38,2)),
+       CAST(SUM(total_budget) AS DECIMAL(38,2)), CAST(SUM(variance_amount) AS DECIMAL(38,2)),
+       CAST(COALESCE(SUM(impact), 0) AS DECIMAL(38,2))
+FROM detail GROUP BY department_group, department_name
+UNION ALL
+SELECT 1, department_group, NULL, NULL, CAST(SUM(total_actual) AS DECIMAL(38,2)),
+       CAST(SUM(total_budget) AS DECIMAL(38,2)), CAST(SUM(variance_amount) AS DECIMAL(38,2)),
+       CAST(COALESCE(SUM(impact), 0) AS DECIMAL(38,2))
+FROM detail GROUP BY department_group
+UNION ALL
+SELECT 0, NULL, NULL, NULL, CAST(SUM(total_actual) AS DECIMAL(38,2)), CAST(SUM(total_budget) AS DECIMAL(38,2)),
+       CAST(SUM(variance_amount) AS DECIMAL(38,2)), CAST(COALESCE(SUM(impact), 0) AS DECIMAL(38,2))
+FROM detail
+"""
+
+RECURRING_OVERRUNS_BODY = """
+SELECT category_name, COUNT(*) AS months_total, COUNT(*) FILTER (WHERE a > b) AS months_over,
+       CAST(COUNT(*) FILTER (WHERE a > b) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS share_over
+FROM (SELECT category_name, month_start_date, SUM(total_actual) AS a, SUM(total_budget) AS b
+      FROM detail WHERE account_type = 'Expense' GROUP BY category_name, month_start_date) m
+GROUP BY category_name
+"""
+
+SLICED_VARIANCE_DETAIL_BODY = """
+SELECT * FROM detail WHERE region_name IN ('Nordhaven', 'Metro Core') AND year IN (2024)
+"""

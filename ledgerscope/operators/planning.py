@@ -148,3 +148,63 @@ def daily_budget_vs_actual(budget: DataFrame, actuals: DataFrame, calendar: Data
         F.coalesce(F.sum("b"), F.lit(0)).cast(TOTAL).alias("daily_budget"))
     return sums.select(*keys, "daily_actual", "daily_budget",
                        (F.col("daily_actual") - F.col("daily_budget")).cast(TOTAL).alias("variance_amount"))
+
+
+# Reference SQL for planning, scenarios and allocation, over the model and driver tables.
+
+BUILD_ANNUAL_PLAN_SQL = """
+WITH months AS (SELECT DISTINCT month_start_date FROM dim_date),
+pairs AS (SELECT DISTINCT a.department_id, a.category_id, a.department_weight, a.region_weight_override,
+                 p.monthly_base, p.annual_growth, p.base_year, c.account_type
+          FROM plan_assignment a JOIN plan_driver p ON a.category_id = p.category_id
+          JOIN dim_category c ON a.category_id = c.category_id),
+plan AS (
+  SELECT m.month_start_date, x.department_id, x.category_id, r.region_id, x.account_type,
+         ROUND(CAST(x.monthly_base AS DECIMAL(14,2))
+               * CAST(COALESCE(x.region_weight_override, r.region_weight) AS DECIMAL(4,2))
+               * CAST(x.department_weight AS DECIMAL(4,2))
+               * CAST(COALESCE(s.factor, 1) AS DECIMAL(4,2))
+               * CAST(1 + x.annual_growth * (year(m.month_start_date) - x.base_year) AS DECIMAL(8,4)), 2) AS amt
+  FROM pairs x CROSS JOIN months m CROSS JOIN dim_region r
+  LEFT JOIN plan_seasonality s ON s.category_id = x.category_id AND s.month_number = month(m.month_start_date))
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY month_start_date, department_id, category_id, region_id) AS BIGINT)
+         AS budget_id,
+       month_start_date, department_id, category_id, region_id, account_type,
+       CAST(GREATEST(amt, 0) AS DECIMAL(18,2)) AS budget_amount
+FROM plan
+"""
+
+APPLY_SCENARIO_SQL = """
+SELECT b.budget_id, b.month_start_date, b.department_id, b.category_id, b.region_id, b.account_type, b.budget_amount,
+       CAST(ROUND(b.budget_amount * GREATEST(COALESCE(p.scenario_factor, 1), 0.35), 2) AS DECIMAL(18,2))
+         AS scenario_amount
+FROM fact_budget b LEFT JOIN plan_driver p ON b.category_id = p.category_id
+"""
+
+ALLOCATE_TO_DAYS_SQL = """
+WITH r AS (SELECT b.budget_id, b.month_start_date, CAST(b.budget_amount * 100 AS DOUBLE) AS c
+           FROM fact_budget b JOIN dim_date d ON d.date = b.month_start_date AND d.day_of_month = 1),
+days AS (SELECT date, month_start_date, day_of_month AS i,
+                COUNT(*) OVER (PARTITION BY month_start_date) AS n FROM dim_date)
+SELECT r.budget_id, days.date,
+       CAST(SUM(floor(r.c * days.i / days.n) - floor(r.c * (days.i - 1) / days.n)) / 100 AS DECIMAL(18,2))
+         AS daily_amount
+FROM r JOIN days ON days.month_start_date = r.month_start_date
+GROUP BY r.budget_id, days.date
+"""
+
+DAILY_BUDGET_VS_ACTUAL_SQL = f"""
+WITH alloc AS ({ALLOCATE_TO_DAYS_SQL}),
+lines AS (SELECT DISTINCT budget_id, department_id, category_id, region_id, account_type FROM fact_budget),
+b AS (SELECT a.date, l.department_id, l.category_id, l.region_id, l.account_type, SUM(a.daily_amount) AS v
+      FROM alloc a JOIN lines l ON a.budget_id = l.budget_id GROUP BY ALL),
+x AS (SELECT f.date, f.department_id, f.category_id, f.region_id, f.account_type, SUM(f.actual_amount) AS v
+      FROM fact_actuals f WHERE f.date IN (SELECT date FROM dim_date) GROUP BY ALL)
+SELECT COALESCE(x.date, b.date) AS date, COALESCE(x.department_id, b.department_id) AS department_id,
+       COALESCE(x.category_id, b.category_id) AS category_id, COALESCE(x.region_id, b.region_id) AS region_id,
+       COALESCE(x.account_type, b.account_type) AS account_type,
+       CAST(COALESCE(x.v, 0) AS DECIMAL(38,2)) AS daily_actual, CAST(COALESCE(b.v, 0) AS DECIMAL(38,2)) AS daily_budget,
+       CAST(COALESCE(x.v, 0) - COALESCE(b.v, 0) AS DECIMAL(38,2)) AS variance_amount
+FROM x FULL OUTER JOIN b ON x.date = b.date AND x.department_id = b.department_id
+  AND x.category_id = b.category_id AND x.region_id = b.region_id AND x.account_type = b.account_type
+"""

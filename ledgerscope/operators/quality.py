@@ -212,3 +212,125 @@ def validation_checks(actuals: DataFrame, budget: DataFrame, calendar: DataFrame
                  + rows(b, ["budget_not_calendar_month"])
                  + rows(unb, ["unbudgeted_cells"]))
     return out.withColumn("passed", F.col("rows_affected") == 0)
+
+
+# Reference SQL for the checks, over the model tables registered under their names.
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
+    for t in ["dim_date", "dim_department", "dim_category", "dim_region", "fact_budget", "fact_actuals"])
+
+ACTUALS_DATE_RANGE_SQL = "SELECT MIN(date) AS min_actual_date, MAX(date) AS max_actual_date FROM fact_actuals"
+
+BUDGET_MONTH_RANGE_SQL = ("SELECT MIN(month_start_date) AS min_budget_month, MAX(month_start_date) AS max_budget_month "
+                          "FROM fact_budget")
+
+BUDGET_BY_ACCOUNT_TYPE_SQL = ("SELECT account_type, CAST(SUM(budget_amount) AS DECIMAL(38,2)) AS total_budget "
+                              "FROM fact_budget GROUP BY account_type")
+
+ACTUALS_BY_ACCOUNT_TYPE_SQL = ("SELECT account_type, CAST(SUM(actual_amount) AS DECIMAL(38,2)) AS total_actual "
+                               "FROM fact_actuals GROUP BY account_type")
+
+
+def _without_sql(dim: str, key: str, name: str) -> str:
+    return (f"SELECT COUNT(*) AS {name} FROM fact_actuals f LEFT JOIN {dim} d ON f.{key} = d.{key} "
+            f"WHERE d.{key} IS NULL")
+
+
+ACTUALS_WITHOUT_DEPARTMENT_SQL = _without_sql("dim_department", "department_id", "actual_rows_without_department")
+ACTUALS_WITHOUT_CATEGORY_SQL = _without_sql("dim_category", "category_id", "actual_rows_without_category")
+ACTUALS_WITHOUT_REGION_SQL = _without_sql("dim_region", "region_id", "actual_rows_without_region")
+
+DUPLICATE_BUDGET_GRAIN_SQL = """
+SELECT month_start_date, department_id, category_id, region_id, COUNT(*) AS row_count
+FROM fact_budget GROUP BY month_start_date, department_id, category_id, region_id HAVING COUNT(*) > 1
+"""
+
+STRAY_FACT_DATES_SQL = """
+SELECT 'fact_actuals' AS table_name, COUNT(*) FILTER (WHERE d.date IS NULL) AS rows_outside_calendar,
+       CAST(0 AS BIGINT) AS rows_not_month_start,
+       CAST(COALESCE(SUM(CASE WHEN d.date IS NULL THEN f.actual_amount END), 0) AS DECIMAL(38,2))
+         AS amount_outside_calendar
+FROM fact_actuals f LEFT JOIN dim_date d ON f.date = d.date
+UNION ALL
+SELECT 'fact_budget', COUNT(*) FILTER (WHERE d.date IS NULL), COUNT(*) FILTER (WHERE d.day_of_month <> 1),
+       CAST(COALESCE(SUM(CASE WHEN d.date IS NULL THEN b.budget_amount END), 0) AS DECIMAL(38,2))
+FROM fact_budget b LEFT JOIN dim_date d ON b.month_start_date = d.date
+"""
+
+CALENDAR_PROFILE_SQL = """
+SELECT MIN(date) AS min_date, MAX(date) AS max_date, COUNT(*) AS row_count,
+       COUNT(DISTINCT year_month) AS distinct_months FROM dim_date
+"""
+
+CALENDAR_MONTHS_SQL = """
+SELECT DISTINCT year_month, month_number, month_name, month_start_date FROM dim_date ORDER BY year_month
+"""
+
+DATE_KEY_CHECK_SQL = """
+SELECT date, date_key, CAST(strftime(date, '%Y%m%d') AS INTEGER) AS expected_date_key
+FROM dim_date ORDER BY date LIMIT 20
+"""
+
+NONPOSITIVE_BUDGETS_SQL = "SELECT * FROM fact_budget WHERE budget_amount <= 0"
+NEGATIVE_ACTUALS_SQL = "SELECT * FROM fact_actuals WHERE actual_amount < 0"
+MISSING_DEPARTMENT_KEYS_SQL = "SELECT * FROM fact_actuals WHERE department_id IS NULL"
+
+UNBUDGETED_ACTUALS_BODY = "SELECT * FROM cells WHERE total_actual > 0 AND total_budget = 0"
+
+DQ_ISSUE_REPORT_BODY = """
+SELECT 'Duplicate budget rows' AS issue_type, 'fact_budget' AS table_name, 'rows' AS unit,
+       CAST(COALESCE((SELECT SUM(n - 1) FROM (SELECT COUNT(*) AS n FROM fact_budget
+        GROUP BY month_start_date, department_id, category_id, region_id HAVING COUNT(*) > 1) g), 0) AS BIGINT)
+         AS rows_affected
+UNION ALL SELECT 'Zero budget amount', 'fact_budget', 'rows',
+       (SELECT COUNT(*) FROM fact_budget WHERE budget_amount <= 0)
+UNION ALL SELECT 'Negative actual amount', 'fact_actuals', 'rows',
+       (SELECT COUNT(*) FROM fact_actuals WHERE actual_amount < 0)
+UNION ALL SELECT 'Missing department_id in actuals', 'fact_actuals', 'rows',
+       (SELECT COUNT(*) FROM fact_actuals WHERE department_id IS NULL)
+UNION ALL SELECT 'Actuals with no matching budget combination', 'fact_actuals', 'cells',
+       (SELECT COUNT(*) FROM cells WHERE total_actual > 0 AND total_budget = 0)
+"""
+
+RECONCILE_CONTROL_TOTALS_BODY = """
+, dept AS (
+  SELECT x.account_type, SUM(x.total_actual) AS a, SUM(x.total_budget) AS b
+  FROM cells x JOIN dim_department d ON x.department_id = d.department_id GROUP BY x.account_type
+), src_a AS (SELECT account_type, SUM(actual_amount) AS a FROM fact_actuals GROUP BY account_type),
+src_b AS (SELECT account_type, SUM(budget_amount) AS b FROM fact_budget GROUP BY account_type),
+cel AS (SELECT account_type, SUM(total_actual) AS a, SUM(total_budget) AS b FROM cells GROUP BY account_type),
+types AS (SELECT account_type FROM src_a UNION SELECT account_type FROM src_b UNION SELECT account_type FROM cel)
+SELECT t.account_type,
+       CAST(COALESCE(sa.a, 0) AS DECIMAL(38,2)) AS source_actual, CAST(COALESCE(sb.b, 0) AS DECIMAL(38,2)) AS source_budget,
+       CAST(COALESCE(c.a, 0) AS DECIMAL(38,2)) AS cells_actual, CAST(COALESCE(c.b, 0) AS DECIMAL(38,2)) AS cells_budget,
+       CAST(COALESCE(d.a, 0) AS DECIMAL(38,2)) AS department_actual,
+       CAST(COALESCE(d.b, 0) AS DECIMAL(38,2)) AS department_budget,
+       CAST(COALESCE(sa.a, 0) - COALESCE(d.a, 0) AS DECIMAL(38,2)) AS actual_lost,
+       CAST(COALESCE(sb.b, 0) - COALESCE(d.b, 0) AS DECIMAL(38,2)) AS budget_lost
+FROM types t
+LEFT JOIN src_a sa ON t.account_type IS NOT DISTINCT FROM sa.account_type
+LEFT JOIN src_b sb ON t.account_type IS NOT DISTINCT FROM sb.account_type
+LEFT JOIN cel c ON t.account_type IS NOT DISTINCT FROM c.account_type
+LEFT JOIN dept d ON t.account_type IS NOT DISTINCT FROM d.account_type
+"""
+
+VALIDATION_CHECKS_BODY = """
+SELECT check_name, rows_affected, rows_affected = 0 AS passed FROM (
+  SELECT 'actuals_without_department' AS check_name, (SELECT COUNT(*) FROM fact_actuals f
+     WHERE NOT EXISTS (SELECT 1 FROM dim_department d WHERE d.department_id = f.department_id)) AS rows_affected
+  UNION ALL SELECT 'actuals_without_category', (SELECT COUNT(*) FROM fact_actuals f
+     WHERE NOT EXISTS (SELECT 1 FROM dim_category d WHERE d.category_id = f.category_id))
+  UNION ALL SELECT 'actuals_without_region', (SELECT COUNT(*) FROM fact_actuals f
+     WHERE NOT EXISTS (SELECT 1 FROM dim_region d WHERE d.region_id = f.region_id))
+  UNION ALL SELECT 'duplicate_budget_grain', (SELECT COUNT(*) FROM (SELECT 1 FROM fact_budget
+     GROUP BY month_start_date, department_id, category_id, region_id HAVING COUNT(*) > 1) g)
+  UNION ALL SELECT 'nonpositive_budgets', (SELECT COUNT(*) FROM fact_budget WHERE budget_amount <= 0)
+  UNION ALL SELECT 'negative_actuals', (SELECT COUNT(*) FROM fact_actuals WHERE actual_amount < 0)
+  UNION ALL SELECT 'actuals_outside_calendar', (SELECT COUNT(*) FROM fact_actuals f
+     WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date = f.date))
+  UNION ALL SELECT 'budget_not_calendar_month', (SELECT COUNT(*) FROM fact_budget b
+     WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date = b.month_start_date AND d.day_of_month = 1))
+  UNION ALL SELECT 'unbudgeted_cells', (SELECT COUNT(*) FROM cells WHERE total_actual > 0 AND total_budget = 0)
+) t
+"""

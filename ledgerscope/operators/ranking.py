@@ -68,3 +68,22 @@ def first_ytd_rows(ytd: DataFrame, n: int = 20) -> DataFrame:
 def first_calendar_days(calendar: DataFrame, n: int = 50) -> DataFrame:
     """The earliest calendar rows."""
     return calendar.orderBy("date").limit(n)
+
+
+# Reference SQL for the ordered reads, over the relations they sort.
+
+FIRST_CELLS_BODY = """SELECT * FROM cells ORDER BY month_start_date NULLS FIRST, department_id NULLS FIRST,
+  category_id NULLS FIRST, region_id NULLS FIRST, account_type NULLS FIRST LIMIT 20"""
+ORDERED_MONTHLY_SUMMARY_BODY = "SELECT * FROM s ORDER BY month_start_date NULLS FIRST, account_type NULLS FIRST"
+TOP_DEPARTMENT_VARIANCES_BODY = """SELECT * FROM s ORDER BY ABS(variance_amount) DESC, department_name NULLS FIRST,
+  department_group NULLS FIRST, account_type NULLS FIRST LIMIT 10"""
+TOP_CATEGORY_VARIANCES_BODY = """SELECT * FROM s ORDER BY ABS(variance_amount) DESC, category_name NULLS FIRST,
+  category_group NULLS FIRST, account_type NULLS FIRST LIMIT 10"""
+FIRST_PNL_MONTHS_BODY = "SELECT * FROM s ORDER BY month_start_date LIMIT 20"
+_LABEL_ORDER_SQL = ("month_start_date NULLS FIRST, department_name NULLS FIRST, category_name NULLS FIRST, "
+                    "region_name NULLS FIRST, account_type NULLS FIRST")
+TOP_UNFAVORABLE_VARIANCES_BODY = f"SELECT * FROM s ORDER BY abs_variance_amount DESC, {_LABEL_ORDER_SQL} LIMIT 20"
+TOP_BUDGET_UTILIZATION_BODY = (f"SELECT * FROM s ORDER BY budget_utilization_pct DESC NULLS LAST, {_LABEL_ORDER_SQL} "
+                               "LIMIT 20")
+FIRST_YTD_ROWS_BODY = "SELECT * FROM s ORDER BY month_start_date NULLS FIRST, account_type NULLS FIRST LIMIT 20"
+FIRST_CALENDAR_DAYS_SQL = "SELECT * FROM dim_date ORDER BY date LIMIT 50"

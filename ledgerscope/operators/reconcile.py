@@ -116,3 +116,8 @@ SELECT *, CAST(total_actual - total_budget AS DECIMAL(38,2)) AS variance_amount,
             ELSE 'Check' END AS variance_status
 FROM j
 """
+
+
+def over_cells(body: str) -> str:
+    """A statement that runs ``body`` over a relation ``cells`` built by the reference cell SQL."""
+    return f"WITH cells AS ({MONTHLY_BUDGET_VS_ACTUAL_SQL}) {body}"

@@ -138,3 +138,42 @@ def seed_quality_defects(budget: DataFrame, actuals: DataFrame, unbudgeted_key:
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL for the sampling rule and the seeded defects, over the fact tables.
+
+def chosen_ids_sql(table: str, id_col: str, n: int, seed: int) -> str:
+    """The n ids a seed chooses, with their rank, as SQL."""
+    return f"""
+SELECT {id_col}, CAST(ROW_NUMBER() OVER (ORDER BY h, {id_col}) AS INTEGER) AS sample_rank
+FROM (SELECT DISTINCT {id_col}, md5('{seed}:' || CAST({id_col} AS VARCHAR)) AS h FROM {table}
+      WHERE {id_col} IS NOT NULL) d
+ORDER BY h, {id_col} LIMIT {n}
+"""
+
+
+SAMPLE_EXACT_SQL = chosen_ids_sql("fact_actuals", "actual_id", 15, 42)
+
+INJECT_DUPLICATES_SQL = f"""
+SELECT * FROM fact_budget
+UNION ALL
+SELECT * FROM fact_budget WHERE budget_id IN (SELECT budget_id FROM ({chosen_ids_sql("fact_budget", "budget_id", 12, 42)}) c)
+"""
+
+INJECT_VALUE_DEFECTS_SQL = f"""
+SELECT actual_id, date, department_id, category_id, region_id, account_type,
+       CASE WHEN actual_id IN (SELECT actual_id FROM ({chosen_ids_sql("fact_actuals", "actual_id", 15, 44)}) c)
+            THEN -actual_amount ELSE actual_amount END AS actual_amount
+FROM fact_actuals
+"""
+
+INJECT_UNBUDGETED_SQL = f"""
+WITH chosen AS ({chosen_ids_sql("fact_actuals", "actual_id", 20, 46)}),
+one AS (SELECT DISTINCT f.* FROM fact_actuals f JOIN chosen c ON f.actual_id = c.actual_id),
+mx AS (SELECT MAX(actual_id) AS m FROM fact_actuals)
+SELECT * FROM fact_actuals
+UNION ALL
+SELECT mx.m + c.sample_rank, DATE '2025-12-31', 1, 1001, o.region_id, 'Revenue',
+       CAST(ROUND(ABS(o.actual_amount) * 1.5, 2) AS DECIMAL(18,2))
+FROM one o JOIN chosen c ON o.actual_id = c.actual_id CROSS JOIN mx
+"""
