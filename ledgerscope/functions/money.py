@@ -44,7 +44,7 @@ def percent(num: str | Column, den: str | Column) -> Column:
 def sum_where(cond: Column, col: str | Column) -> Column:
     """Exact conditional sum; rows failing the condition add 0, so an empty sum is 0."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(F.when(cond, c).otherwise(F.lit(0))).cast(TOTAL)
+    return F.coalesce(F.sum(F.when(cond, c).otherwise(F.lit(0))).cast(TOTAL), zero())
 
 
 def variance_status(account_type: str | Column, variance: str | Column) -> Column:
