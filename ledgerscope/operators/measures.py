@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.money import EXPENSE, REVENUE, TOTAL, impact, percent, sum_where, total, zero
+from ledgerscope.functions.money import EXPENSE, REVENUE, TOTAL, percent, total, zero
 from ledgerscope.operators.reconcile import TOTALS
 from ledgerscope.operators.rollups import MONTH_LABELS, months_of_cells
 
@@ -52,27 +52,37 @@ def variance_detail(cells: DataFrame, calendar: DataFrame, departments: DataFram
         cal = cal.filter(F.col("year").isin(list(years_in)))
     joined = months_of_cells(cells, cal).join(d, "department_id").join(F.broadcast(c), "category_id").join(
         F.broadcast(r), "region_id")
-    return joined.withColumn("impact", impact("account_type", "variance_amount")).select(*DETAIL_COLUMNS)
+    return joined.selectExpr(*DETAIL_COLUMNS[:-1], IMPACT_EXPR)
+
+
+# Signed effect on net result: revenue variance as is, expense variance negated, NULL otherwise.
+IMPACT_EXPR = ("CAST(CASE WHEN account_type = 'Revenue' THEN variance_amount"
+               " WHEN account_type = 'Expense' THEN -variance_amount END AS DECIMAL(38,2)) AS impact")
+
+
+def _sum_of(kind: str, col: str) -> str:
+    return f"CAST(COALESCE(SUM(CASE WHEN account_type = '{kind}' THEN {col} END), 0) AS DECIMAL(38,2))"
 
 
 def _revenue_expense_sums():
-    t = F.col("account_type")
     return [
-        sum_where(t == REVENUE, "total_actual").alias("actual_revenue"),
-        sum_where(t == REVENUE, "total_budget").alias("budget_revenue"),
-        sum_where(t == EXPENSE, "total_actual").alias("actual_expense"),
-        sum_where(t == EXPENSE, "total_budget").alias("budget_expense"),
+        F.expr(_sum_of(REVENUE, "total_actual")).alias("actual_revenue"),
+        F.expr(_sum_of(REVENUE, "total_budget")).alias("budget_revenue"),
+        F.expr(_sum_of(EXPENSE, "total_actual")).alias("actual_expense"),
+        F.expr(_sum_of(EXPENSE, "total_budget")).alias("budget_expense"),
     ]
 
 
 def _diff(a: str, b: str):
-    return (F.col(a) - F.col(b)).cast(TOTAL)
+    return F.expr(f"CAST({a} - {b} AS DECIMAL(38,2))")
 
 
 def _variances(df: DataFrame) -> DataFrame:
-    return (df.withColumn("revenue_variance", _diff("actual_revenue", "budget_revenue"))
-            .withColumn("expense_variance", _diff("budget_expense", "actual_expense"))
-            .withColumn("net_variance", (F.col("revenue_variance") + F.col("expense_variance")).cast(TOTAL)))
+    return df.selectExpr(
+        "*", "CAST(actual_revenue - budget_revenue AS DECIMAL(38,2)) AS revenue_variance",
+        "CAST(budget_expense - actual_expense AS DECIMAL(38,2)) AS expense_variance",
+        "CAST((actual_revenue - budget_revenue) + (budget_expense - actual_expense) AS DECIMAL(38,2))"
+        " AS net_variance")
 
 
 def revenue_expense_figures(detail: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -20,18 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.money import TOTAL, percent, variance_status
 
 KEY = ["month_start_date", "department_id", "category_id", "region_id", "account_type"]
 TOTALS = ["total_actual", "total_budget", "variance_amount", "variance_pct"]
 CELL_COLUMNS = KEY + TOTALS + ["variance_status"]
 
 
-def _any_null(cols: list[str]):
-    cond = F.col(cols[0]).isNull()
-    for c in cols[1:]:
-        cond = cond | F.col(c).isNull()
-    return cond
+def any_null_sql(cols: list[str]) -> str:
+    return " OR ".join(f"{c} IS NULL" for c in cols)
 
 
 def month_of_actuals(actuals: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -40,11 +36,23 @@ def month_of_actuals(actuals: DataFrame, calendar: DataFrame) -> DataFrame:
     return actuals.join(days, "date", "inner")
 
 
+# Variance, percentage and status of a row holding total_actual and total_budget, as SQL expressions
+# (parsed once by Spark; the same rules as functions.money).
+VARIANCE_EXPRS = [
+    "CAST(total_actual - total_budget AS DECIMAL(38,2)) AS variance_amount",
+    "CASE WHEN total_budget <> 0 THEN 100.0D * CAST(total_actual - total_budget AS DOUBLE)"
+    " / CAST(total_budget AS DOUBLE) END AS variance_pct",
+]
+STATUS_EXPR = (
+    "CASE WHEN account_type = 'Revenue' THEN IF(variance_amount >= 0, 'Favorable', 'Unfavorable')"
+    " WHEN account_type = 'Expense' THEN IF(variance_amount <= 0, 'Favorable', 'Unfavorable')"
+    " ELSE 'Check' END AS variance_status"
+)
+
+
 def add_variance(totals: DataFrame) -> DataFrame:
     """Derive variance_amount and variance_pct from total_actual and total_budget."""
-    return totals.withColumn(
-        "variance_amount", (F.col("total_actual") - F.col("total_budget")).cast(TOTAL)
-    ).withColumn("variance_pct", percent("variance_amount", "total_budget"))
+    return totals.selectExpr("*", *VARIANCE_EXPRS)
 
 
 def reconcile_cells(actual_rows: DataFrame, budget_rows: DataFrame) -> DataFrame:
@@ -53,26 +61,16 @@ def reconcile_cells(actual_rows: DataFrame, budget_rows: DataFrame) -> DataFrame
     ``actual_rows`` needs KEY and ``actual_amount``; ``budget_rows`` needs KEY
     and ``budget_amount``.
     """
-    a = actual_rows.select(
-        *KEY,
-        F.col("actual_amount").cast(TOTAL).alias("a"),
-        F.lit(None).cast(TOTAL).alias("b"),
-        F.when(_any_null(KEY), F.lit("actual")).alias("side"),
-    )
-    b = budget_rows.select(
-        *KEY,
-        F.lit(None).cast(TOTAL).alias("a"),
-        F.col("budget_amount").cast(TOTAL).alias("b"),
-        F.when(_any_null(KEY), F.lit("budget")).alias("side"),
-    )
+    nulls = any_null_sql(KEY)
+    a = actual_rows.selectExpr(*KEY, "CAST(actual_amount AS DECIMAL(38,2)) AS a", "CAST(NULL AS DECIMAL(38,2)) AS b",
+                               f"CASE WHEN {nulls} THEN 'actual' END AS side")
+    b = budget_rows.selectExpr(*KEY, "CAST(NULL AS DECIMAL(38,2)) AS a", "CAST(budget_amount AS DECIMAL(38,2)) AS b",
+                               f"CASE WHEN {nulls} THEN 'budget' END AS side")
     sums = a.unionByName(b).groupBy(*KEY, "side").agg(
-        F.coalesce(F.sum("a"), F.lit(0)).cast(TOTAL).alias("total_actual"),
-        F.coalesce(F.sum("b"), F.lit(0)).cast(TOTAL).alias("total_budget"),
-    )
-    cells = add_variance(sums.drop("side"))
-    return cells.withColumn("variance_status", variance_status("account_type", "variance_amount")).select(
-        *CELL_COLUMNS
+        F.expr("CAST(COALESCE(SUM(a), 0) AS DECIMAL(38,2))").alias("total_actual"),
+        F.expr("CAST(COALESCE(SUM(b), 0) AS DECIMAL(38,2))").alias("total_budget"),
     )
+    return sums.selectExpr(*KEY, "total_actual", "total_budget", *VARIANCE_EXPRS).selectExpr("*", STATUS_EXPR)
 
 
 def monthly_budget_vs_actual(actuals: DataFrame, budget: DataFrame, calendar: DataFrame) -> DataFrame:

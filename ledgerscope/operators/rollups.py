@@ -22,8 +22,9 @@ MONTH_LABELS = ["month_start_date"] + CAL_LABELS
 
 def sum_totals(df: DataFrame, by: list[str]) -> DataFrame:
     """Group by ``by`` and return ``by`` plus TOTALS recomputed from the summed cells."""
-    sums = df.groupBy(*by).agg(total("total_actual").alias("total_actual"), total("total_budget").alias("total_budget"))
-    return add_variance(sums).select(*by, *TOTALS)
+    sums = df.groupBy(*by).agg(F.expr("CAST(SUM(total_actual) AS DECIMAL(38,2))").alias("total_actual"),
+                               F.expr("CAST(SUM(total_budget) AS DECIMAL(38,2))").alias("total_budget"))
+    return add_variance(sums)
 
 
 def months_of_cells(cells: DataFrame, calendar: DataFrame) -> DataFrame:

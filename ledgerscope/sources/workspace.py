@@ -33,5 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def store_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one source folder, so reruns find their earlier state."""
+    from ledgerscope import STORE_LAYOUT
+
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "ledgerscope", job, digest)
+    return os.path.join(shared_dir(spark), "ledgerscope", f"layout{STORE_LAYOUT}", job, digest)
