@@ -109,45 +109,56 @@ def apply_scenario(budget: DataFrame, drivers: DataFrame, floor: float = 0.35) -
             .select(*BUDGET_COLUMNS, "scenario_amount"))
 
 
-def allocate_to_days(budget: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Monthly budget amounts spread over the days of their month in equal shares exact to the cent.
+def daily_shares(budget: DataFrame, calendar: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per allocated budget row and day of its month: ``keep`` columns, ``date`` and ``cents``.
 
     For c cents over N days, day i gets floor(c*i/N) - floor(c*(i-1)/N), so
     the shares add back to c for positive and negative amounts alike. Only
-    rows dated on a calendar month start are allocated. Repeated rows add up.
+    rows dated on a calendar month start are allocated. The month-day table
+    is bounded by the calendar span and is broadcast, so the expansion runs
+    where the budget rows are, with no shuffle.
     """
-    starts = F.broadcast(calendar.filter(F.col("day_of_month") == 1).select(F.col("date").alias("month_start_date")))
-    days = calendar.select("date", "month_start_date")
+    days = calendar.select("date", "month_start_date", F.col("day_of_month").alias("_dom"))
     n_days = days.groupBy("month_start_date").agg(F.count(F.lit(1)).alias("_n"))
     month_days = F.broadcast(days.join(n_days, "month_start_date")
-                             .withColumn("_i", F.dayofmonth("date").cast("long")))
-    cents = (F.col("budget_amount") * 100).cast("decimal(38,0)")
-    share = (F.floor(cents * F.col("_i") / F.col("_n")) - F.floor(cents * (F.col("_i") - 1) / F.col("_n")))
-    rows = budget.select("budget_id", "month_start_date", "budget_amount").join(starts, "month_start_date", "left_semi")
-    return (rows.join(month_days, "month_start_date")
-            .groupBy("budget_id", "date")
-            .agg(F.sum(share).alias("_c"))
-            .select("budget_id", "date", (F.col("_c") / 100).cast(MONEY).alias("daily_amount")))
+                             .join(calendar.filter(F.col("day_of_month") == 1)
+                                   .select(F.col("date").alias("month_start_date")), "month_start_date", "left_semi"))
+    return budget.select(*keep, "month_start_date", "budget_amount").join(month_days, "month_start_date").selectExpr(
+        *keep, "date",
+        "CAST(floor(CAST(budget_amount * 100 AS DECIMAL(38,0)) * _dom / _n)"
+        " - floor(CAST(budget_amount * 100 AS DECIMAL(38,0)) * (_dom - 1) / _n) AS DECIMAL(38,0)) AS cents")
+
+
+def allocate_to_days(budget: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Monthly budget amounts spread over the days of their month in equal shares exact to the cent.
+
+    Output sums per budget id and day, so an exactly repeated row adds twice.
+    """
+    shares = daily_shares(budget, calendar, ["budget_id"])
+    return shares.groupBy("budget_id", "date").agg(
+        F.expr("CAST(SUM(cents) / 100 AS DECIMAL(18,2))").alias("daily_amount"))
 
 
 def daily_budget_vs_actual(budget: DataFrame, actuals: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each day's actuals against the day's share of the monthly budget, per department, category, region, type."""
+    """Each day's actuals against the day's share of the monthly budget, per department, category, region, type.
+
+    Rows sharing a budget id are copies, so each allocated row carries its own
+    keys and the daily budget needs no join back to the budget table. Both
+    sides are summed in one aggregate, keys holding a NULL kept one-sided.
+    """
     keys = ["date", "department_id", "category_id", "region_id", "account_type"]
-    lines = budget.select("budget_id", "department_id", "category_id", "region_id", "account_type").distinct()
-    daily = allocate_to_days(budget, calendar).join(lines, "budget_id")
+    nulls = " OR ".join(f"{k} IS NULL" for k in keys)
+    shares = daily_shares(budget, calendar, keys[1:])
     in_cal = actuals.join(F.broadcast(calendar.select("date")), "date", "left_semi")
-    any_null = F.col(keys[0]).isNull()
-    for k in keys[1:]:
-        any_null = any_null | F.col(k).isNull()
-    a = in_cal.select(*keys, F.col("actual_amount").cast(MONEY).alias("a"), F.lit(None).cast(MONEY).alias("b"),
-                      F.when(any_null, F.lit("actual")).alias("side"))
-    b = daily.select(*keys, F.lit(None).cast(MONEY).alias("a"), F.col("daily_amount").alias("b"),
-                     F.when(any_null, F.lit("budget")).alias("side"))
+    a = in_cal.selectExpr(*keys, "CAST(actual_amount AS DECIMAL(38,2)) AS a", "CAST(NULL AS DECIMAL(38,0)) AS c",
+                          f"CASE WHEN {nulls} THEN 'actual' END AS side")
+    b = shares.selectExpr(*keys, "CAST(NULL AS DECIMAL(38,2)) AS a", "cents AS c",
+                          f"CASE WHEN {nulls} THEN 'budget' END AS side")
     sums = a.unionByName(b).groupBy(*keys, "side").agg(
-        F.coalesce(F.sum("a"), F.lit(0)).cast(TOTAL).alias("daily_actual"),
-        F.coalesce(F.sum("b"), F.lit(0)).cast(TOTAL).alias("daily_budget"))
-    return sums.select(*keys, "daily_actual", "daily_budget",
-                       (F.col("daily_actual") - F.col("daily_budget")).cast(TOTAL).alias("variance_amount"))
+        F.expr("CAST(COALESCE(SUM(a), 0) AS DECIMAL(38,2))").alias("daily_actual"),
+        F.expr("CAST(COALESCE(SUM(c), 0) / 100 AS DECIMAL(38,2))").alias("daily_budget"))
+    return sums.selectExpr(*keys, "daily_actual", "daily_budget",
+                           "CAST(daily_actual - daily_budget AS DECIMAL(38,2)) AS variance_amount")
 
 
 # Reference SQL for planning, scenarios and allocation, over the model and driver tables.
