@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.calendar import calendar_attributes
 from ledgerscope.operators import distribution, measures, planning, quality, ranking, rollups, sampling
 from ledgerscope.operators.reconcile import KEY, month_of_actuals, reconcile_cells
 from ledgerscope.operators.reconcile import monthly_budget_vs_actual as reconcile
 from ledgerscope.plans import close, loads
+from ledgerscope.sources import dimensions
 from ledgerscope.sources import landing as landing_src
 from ledgerscope.sources.csv_files import export_csv, read_csv
 from ledgerscope.sources.tables import Ledger, load_ledger, read_table
@@ -126,11 +126,7 @@ def first_calendar_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Day calendar from January 1 of the first budget year to December 31 of the last."""
-    span = read_table(spark, folder, "fact_budget").agg(
-        F.make_date(F.year(F.min("month_start_date")), F.lit(1), F.lit(1)).alias("s"),
-        F.make_date(F.year(F.max("month_start_date")), F.lit(12), F.lit(31)).alias("e"))
-    days = span.select(F.explode(F.sequence("s", "e")).alias("d"))
-    return days.select(*calendar_attributes(F.col("d")))
+    return dimensions.calendar_for_budget(read_table(spark, folder, "fact_budget"))
 
 
 def calendar_profile(spark: SparkSession, folder: str) -> DataFrame:

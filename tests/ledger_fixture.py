@@ -1,28 +1,14 @@
 """A small hand-built ledger covering the reconciliation edge cases.
 
-The dimension members and amounts are made up for the tests.
+The amounts are made up for the tests; the dimensions are the standard ones.
 """
 
 import datetime as dt
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
-
-from ledgerscope.functions.calendar import calendar_attributes
+from ledgerscope.sources.dimensions import build_calendar, default_dimension
 from ledgerscope.sources.tables import Ledger
 
-DEPARTMENTS = [(1, "Sales", "Commercial"), (2, "Marketing", "Commercial"), (3, "Operations", "Operations"),
-               (4, "Finance", "Corporate"), (5, "HR", "Corporate"), (6, "IT", "Corporate"),
-               (7, "Customer Support", "Operations")]
-CATEGORIES = [(101, "Product Revenue", "Revenue", "Revenue"), (102, "Service Revenue", "Revenue", "Revenue"),
-              (103, "Subscription Revenue", "Revenue", "Revenue"), (201, "Salary", "Expense", "People Cost"),
-              (202, "Software", "Expense", "Technology"), (203, "Rent", "Expense", "Facilities"),
-              (204, "Marketing Spend", "Expense", "Growth"), (205, "Travel", "Expense", "Operations"),
-              (206, "Utilities", "Expense", "Facilities"), (207, "Training", "Expense", "People Cost"),
-              (208, "Consulting", "Expense", "Professional Services")]
-REGIONS = [(1, "North", D("1.20")), (2, "South", D("1.05")), (3, "East", D("0.90")), (4, "West", D("1.15")),
-           (5, "Central", D("0.80"))]
-
 BUDGET_SCHEMA = ("budget_id bigint, month_start_date date, department_id bigint, category_id bigint, "
                  "region_id bigint, account_type string, budget_amount decimal(18,2)")
 ACTUAL_SCHEMA = ("actual_id bigint, date date, department_id bigint, category_id bigint, region_id bigint, "
@@ -63,8 +49,7 @@ ACTUALS = [
 
 
 def calendar(spark, start="2023-01-01", end="2025-12-31"):
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("d"))
-    return days.select(*calendar_attributes(F.col("d")))
+    return build_calendar(spark, start, end)
 
 
 def edge_ledger(spark, budget=BUDGET, actuals=ACTUALS) -> Ledger:
@@ -72,9 +57,7 @@ def edge_ledger(spark, budget=BUDGET, actuals=ACTUALS) -> Ledger:
         actuals=spark.createDataFrame(actuals, ACTUAL_SCHEMA),
         budget=spark.createDataFrame(budget, BUDGET_SCHEMA),
         calendar=calendar(spark),
-        departments=spark.createDataFrame(DEPARTMENTS, "department_id bigint, department_name string, "
-                                                       "department_group string"),
-        categories=spark.createDataFrame(CATEGORIES, "category_id bigint, category_name string, "
-                                                     "account_type string, category_group string"),
-        regions=spark.createDataFrame(REGIONS, "region_id bigint, region_name string, region_weight decimal(4,2)"),
+        departments=default_dimension(spark, "dim_department"),
+        categories=default_dimension(spark, "dim_category"),
+        regions=default_dimension(spark, "dim_region"),
     )

@@ -135,3 +135,22 @@ def test_net_variance_agrees_between_measures_and_pnl(cells, ledger):
 
 def test_budget_fixture_is_unchanged():
     assert len(BUDGET) == 9
+
+
+def test_calendar_attributes(spark):
+    from ledgerscope.sources.dimensions import build_calendar
+
+    rows = build_calendar(spark, "2023-01-01", "2023-01-07").orderBy("date").collect()
+    first = rows[0]
+    assert (first.date_key, first.year, first.quarter, first.month_number, first.month_name, first.year_month,
+            first.month_start_date, first.day_of_month, first.day_name, first.is_weekend) == \
+        (20230101, 2023, "Q1", 1, "Jan", "2023-01", d("2023-01-01"), 1, "Sunday", 1)
+    assert [r.is_weekend for r in rows] == [1, 0, 0, 0, 0, 0, 1]
+
+
+def test_default_dimensions(spark):
+    from ledgerscope.sources.dimensions import default_dimension
+
+    assert default_dimension(spark, "dim_department").count() == 7
+    assert default_dimension(spark, "dim_category").filter("account_type = 'Revenue'").count() == 3
+    assert default_dimension(spark, "dim_region").count() == 5

@@ -109,3 +109,16 @@ def test_unfavorable_total_bounds(spark, folder):
     total = jobs.unfavorable_variance_total(spark, folder).first()[0]
     net = jobs.financial_kpis(spark, folder).first().net_variance
     assert total <= 0 and (net >= 0 or total <= net)
+
+
+def test_built_calendar_equals_the_stored_calendar(spark, folder):
+    built = jobs.build_calendar(spark, folder)
+    stored = spark.read.parquet(os.path.join(folder, "dim_date.parquet"))
+    lo, hi = stored.agg(F.min("date"), F.max("date")).first()
+    window = built.filter(F.col("date").between(lo, hi))
+    assert window.exceptAll(stored).count() == 0 and stored.exceptAll(window).count() == 0
+    span = built.agg(F.min("date"), F.max("date")).first()
+    budget = spark.read.parquet(os.path.join(folder, "fact_budget.parquet")).agg(
+        F.min("month_start_date"), F.max("month_start_date")).first()
+    assert (span[0].year, span[0].month, span[0].day) == (budget[0].year, 1, 1)
+    assert (span[1].year, span[1].month, span[1].day) == (budget[1].year, 12, 31)
