@@ -205,9 +205,7 @@ def unbudgeted_actuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     m = load_ledger(spark, folder)
-    cells = _cells(m)
-    return quality.reconcile_control_totals(m.actuals, m.budget, cells,
-                                            rollups.department_variance(cells, m.departments))
+    return quality.reconcile_control_totals(m.actuals, m.budget, _cells(m), m.departments)
 
 
 def dq_issue_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,10 +140,17 @@ def net_variance_by(detail: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _ranked_by_size(net: DataFrame, name: str, n: int) -> DataFrame:
-    # One row per category or department: the window sorts a bounded, already aggregated table.
-    w = Window.orderBy(F.abs("net_variance").desc())
-    return (net.withColumn("abs_net_variance", F.abs("net_variance").cast(TOTAL))
-            .withColumn("variance_rank", F.rank().over(w).cast("int"))
+    """Rows whose rank by |net_variance| (1 + the number of larger ones, ties sharing) is at most n.
+
+    A distributed top-k finds the n-th largest size; only rows at or above it
+    can rank within n, so the ranking window sees at most n rows plus ties,
+    never the whole table.
+    """
+    sized = net.withColumn("abs_net_variance", F.abs("net_variance").cast(TOTAL))
+    cutoff = sized.orderBy(F.col("abs_net_variance").desc()).limit(n).agg(F.min("abs_net_variance").alias("_cut"))
+    head = sized.join(F.broadcast(cutoff), F.col("abs_net_variance") >= F.col("_cut")).drop("_cut")
+    w = Window.orderBy(F.col("abs_net_variance").desc())
+    return (head.withColumn("variance_rank", F.rank().over(w).cast("int"))
             .filter(F.col("variance_rank") <= n)
             .select(name, "net_variance", "abs_net_variance", "variance_rank"))
 

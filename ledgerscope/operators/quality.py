@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.money import MONEY, TOTAL, total, zero
+from ledgerscope.functions.money import TOTAL, total, zero
 from ledgerscope.sources.tables import ACTUAL_COLUMNS, BUDGET_COLUMNS
 
 BUDGET_GRAIN = ["month_start_date", "department_id", "category_id", "region_id"]
@@ -127,26 +127,32 @@ def unbudgeted_actuals(cells: DataFrame) -> DataFrame:
 
 
 def reconcile_control_totals(actuals: DataFrame, budget: DataFrame, cells: DataFrame,
-                             department_totals: DataFrame) -> DataFrame:
-    """Source, cell and department-view totals per account type, and the money lost between them."""
-    m = MONEY
+                             departments: DataFrame) -> DataFrame:
+    """Source, cell and department-view totals per account type, and the money lost between them.
+
+    The department view keeps exactly the cells whose department id is in the
+    department table, so its totals per account type are the cell totals
+    restricted to those cells; one pass over the cells gives both.
+    """
+    known = departments.select("department_id", F.lit(True).alias("_known"))
+    in_view = F.coalesce(F.col("_known"), F.lit(False))
     parts = [
-        actuals.select("account_type", F.col("actual_amount").cast(m).alias("source_actual")),
-        budget.select("account_type", F.col("budget_amount").cast(m).alias("source_budget")),
-        cells.select("account_type", F.col("total_actual").alias("cells_actual"),
-                     F.col("total_budget").alias("cells_budget")),
-        department_totals.select("account_type", F.col("total_actual").alias("department_actual"),
-                                 F.col("total_budget").alias("department_budget")),
+        actuals.selectExpr("account_type", "CAST(actual_amount AS DECIMAL(38,2)) AS source_actual"),
+        budget.selectExpr("account_type", "CAST(budget_amount AS DECIMAL(38,2)) AS source_budget"),
+        cells.join(known, "department_id", "left").select(
+            "account_type", F.col("total_actual").alias("cells_actual"), F.col("total_budget").alias("cells_budget"),
+            F.when(in_view, F.col("total_actual")).alias("department_actual"),
+            F.when(in_view, F.col("total_budget")).alias("department_budget")),
     ]
     measures = ["source_actual", "source_budget", "cells_actual", "cells_budget", "department_actual",
                 "department_budget"]
     tagged = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
     sums = tagged.groupBy("account_type").agg(
-        *[F.coalesce(F.sum(c).cast(TOTAL), zero()).alias(c) for c in measures])
-    return sums.select(
+        *[F.expr(f"CAST(COALESCE(SUM({c}), 0) AS DECIMAL(38,2))").alias(c) for c in measures])
+    return sums.selectExpr(
         "account_type", *measures,
-        (F.col("source_actual") - F.col("department_actual")).cast(TOTAL).alias("actual_lost"),
-        (F.col("source_budget") - F.col("department_budget")).cast(TOTAL).alias("budget_lost"),
+        "CAST(source_actual - department_actual AS DECIMAL(38,2)) AS actual_lost",
+        "CAST(source_budget - department_budget AS DECIMAL(38,2)) AS budget_lost",
     )
 
 

@@ -88,9 +88,8 @@ def test_checks_fire_on_each_defect(cells, ledger):
 
 
 def test_control_totals_expose_money_lost_to_the_calendar(cells, ledger):
-    dept = rollups.department_variance(cells, ledger.departments)
     totals = {r.account_type: r for r in
-              quality.reconcile_control_totals(ledger.actuals, ledger.budget, cells, dept).collect()}
+              quality.reconcile_control_totals(ledger.actuals, ledger.budget, cells, ledger.departments).collect()}
     assert totals["Revenue"].actual_lost == D("999.00")
     assert totals["Expense"].actual_lost == D("40.00")
 

@@ -122,3 +122,15 @@ def test_built_calendar_equals_the_stored_calendar(spark, folder):
         F.min("month_start_date"), F.max("month_start_date")).first()
     assert (span[0].year, span[0].month, span[0].day) == (budget[0].year, 1, 1)
     assert (span[1].year, span[1].month, span[1].day) == (budget[1].year, 12, 31)
+
+
+def test_ranking_shares_ranks_on_ties(spark):
+    from ledgerscope.operators.measures import _ranked_by_size
+
+    net = spark.createDataFrame([("a", Decimal("5")), ("b", Decimal("-5")), ("c", Decimal("3")),
+                                 ("d", Decimal("-3")), ("e", Decimal("1"))],
+                                "category_name string, net_variance decimal(38,2)")
+    two = {r.category_name: r.variance_rank for r in _ranked_by_size(net, "category_name", 2).collect()}
+    three = {r.category_name: r.variance_rank for r in _ranked_by_size(net, "category_name", 3).collect()}
+    assert two == {"a": 1, "b": 1}
+    assert three == {"a": 1, "b": 1, "c": 3, "d": 3}
