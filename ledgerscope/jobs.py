@@ -408,6 +408,16 @@ def seed_quality_defects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "dq_issue_manifest"))
 
 
+def seeded_defect_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed defects into copies of the facts and show that every check finds them."""
+    m = load_ledger(spark, folder)
+    dirty_budget, dirty_actuals, manifest = sampling.seed_quality_defects(m.budget, m.actuals)
+    clean = quality.detection_counts(m.actuals, m.budget, _cells(m))
+    dirty = quality.detection_counts(dirty_actuals, dirty_budget,
+                                     reconcile(dirty_actuals, dirty_budget, m.calendar))
+    return quality.seeded_defect_detection(manifest, clean, dirty)
+
+
 # Uploads, loads and publication
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:

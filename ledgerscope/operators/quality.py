@@ -340,3 +340,33 @@ SELECT check_name, rows_affected, rows_affected = 0 AS passed FROM (
   UNION ALL SELECT 'unbudgeted_cells', (SELECT COUNT(*) FROM cells WHERE total_actual > 0 AND total_budget = 0)
 ) t
 """
+
+
+def detection_counts(actuals: DataFrame, budget: DataFrame, cells: DataFrame) -> DataFrame:
+    """``expected_detection, detected``: the count each defect check reports on the given tables."""
+    dup = duplicate_budget_grain(budget).agg(
+        F.coalesce(F.sum(F.col("row_count") - 1), F.lit(0)).cast("bigint").alias("n"))
+    parts = [
+        dup.select(F.lit("duplicate_budget_grain").alias("expected_detection"), F.col("n").alias("detected")),
+        budget.agg(F.count_if(F.col("budget_amount") <= 0).alias("n")).select(
+            F.lit("nonpositive_budgets"), F.col("n")),
+        actuals.agg(F.count_if(F.col("actual_amount") < 0).alias("n")).select(F.lit("negative_actuals"), F.col("n")),
+        actuals.agg(F.count_if(F.col("department_id").isNull()).alias("n")).select(
+            F.lit("missing_department_keys"), F.col("n")),
+        unbudgeted_actuals(cells).agg(F.count(F.lit(1)).alias("n")).select(F.lit("unbudgeted_actuals"), F.col("n")),
+    ]
+    return reduce(DataFrame.unionByName, [p.toDF("expected_detection", "detected") for p in parts])
+
+
+def seeded_defect_detection(manifest: DataFrame, clean: DataFrame, dirty: DataFrame) -> DataFrame:
+    """Seeded rows beside what each check finds before and after seeding, and whether it fired.
+
+    ``clean`` and ``dirty`` are :func:`detection_counts` of the original and the
+    seeded tables. A check fires when it finds more on the dirty copy.
+    """
+    c = clean.withColumnRenamed("detected", "detected_clean")
+    d = dirty.withColumnRenamed("detected", "detected_dirty")
+    return (manifest.join(c, "expected_detection", "left").join(d, "expected_detection", "left")
+            .select("issue_type", "table_name", "expected_detection", F.col("rows_affected").alias("rows_seeded"),
+                    "detected_clean", "detected_dirty",
+                    (F.col("detected_dirty") > F.col("detected_clean")).alias("fired")))

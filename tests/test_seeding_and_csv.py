@@ -71,3 +71,11 @@ def test_csv_export_round_trip_keeps_blanks_quotes_and_nulls(spark, tmp_path):
     export_csv(df, str(tmp_path / "out"))
     back = read_csv(spark, str(tmp_path / "out"), df.schema).collect()
     assert [tuple(r) for r in back] == [("A, Inc", 'Say "hi"', "Expense ", Decimal("1.50"), None)]
+
+
+def test_every_seeded_defect_is_detected(spark):
+    from ledgerscope import jobs
+
+    rows = jobs.seeded_defect_detection(spark, os.path.join(data_root(), "sf0.001")).collect()
+    assert len(rows) == 5
+    assert all(r.fired for r in rows), rows
