@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.calendar import CAL_LABELS
-from ledgerscope.functions.money import EXPENSE, REVENUE, TOTAL, percent, sum_where, total
+from ledgerscope.functions.money import EXPENSE, REVENUE, TOTAL, percent, sum_where
 from ledgerscope.operators.reconcile import TOTALS, add_variance
 
 MONTH_LABELS = ["month_start_date"] + CAL_LABELS
