@@ -321,20 +321,17 @@ def _names(df: DataFrame, col: str) -> list[str]:
 
 def department_region_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = load_ledger(spark, folder)
-    return measures.net_variance_matrix(_detail(m), "department_name", "region_name",
-                                        _names(m.regions, "region_name"))
+    return measures.department_region_matrix(_detail(m), _names(m.regions, "region_name"))
 
 
 def category_region_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = load_ledger(spark, folder)
-    return measures.net_variance_matrix(_detail(m), "category_name", "region_name",
-                                        _names(m.regions, "region_name"))
+    return measures.category_region_matrix(_detail(m), _names(m.regions, "region_name"))
 
 
 def department_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = load_ledger(spark, folder)
-    return measures.net_variance_matrix(_detail(m), "department_name", "category_name",
-                                        _names(m.categories, "category_name"))
+    return measures.department_category_matrix(_detail(m), _names(m.categories, "category_name"))
 
 
 # Planning and scenarios

@@ -30,7 +30,7 @@ DETAIL_COLUMNS = MONTH_LABELS + [
 def variance_detail(cells: DataFrame, calendar: DataFrame, departments: DataFrame, categories: DataFrame,
                     regions: DataFrame, departments_in: Sequence[str] | None = None,
                     categories_in: Sequence[str] | None = None, regions_in: Sequence[str] | None = None,
-                    years_in: Sequence[int] | None = None) -> DataFrame:
+                    years_in: Sequence[int] | None = None, months_in: Sequence | None = None) -> DataFrame:
     """Labelled cells with ``impact``; optional slicers on names and years.
 
     Each slicer keeps rows whose value is in its list; lists combine with OR
@@ -50,6 +50,8 @@ def variance_detail(cells: DataFrame, calendar: DataFrame, departments: DataFram
         r = r.filter(F.col("region_name").isin(list(regions_in)))
     if years_in is not None:
         cal = cal.filter(F.col("year").isin(list(years_in)))
+    if months_in is not None:
+        cal = cal.filter(F.col("date").isin(list(months_in)))
     joined = months_of_cells(cells, cal).join(d, "department_id").join(F.broadcast(c), "category_id").join(
         F.broadcast(r), "region_id")
     return joined.selectExpr(*DETAIL_COLUMNS[:-1], IMPACT_EXPR)
@@ -95,10 +97,11 @@ def revenue_expense_figures(detail: DataFrame, by: Sequence[str] = ()) -> DataFr
     return _variances(grouped.agg(*_revenue_expense_sums()))
 
 
-def financial_kpis(detail: DataFrame) -> DataFrame:
-    """Company headline figures and budget utilization (revenue and expense combined)."""
-    f = revenue_expense_figures(detail)
+def financial_kpis(detail: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Company headline figures and budget utilization (revenue and expense combined), per ``by`` group."""
+    f = revenue_expense_figures(detail, by)
     return f.select(
+        *by,
         "actual_revenue", "budget_revenue", "actual_expense", "budget_expense",
         _diff("actual_revenue", "actual_expense").alias("actual_net"),
         _diff("budget_revenue", "budget_expense").alias("budget_net"),
@@ -291,6 +294,21 @@ def recurring_overruns(detail: DataFrame) -> DataFrame:
     ).withColumn("share_over", F.col("months_over").cast("double") / F.col("months_total").cast("double"))
 
 
+def department_region_matrix(detail: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """Net variance with departments down and the listed regions across."""
+    return net_variance_matrix(detail, "department_name", "region_name", regions)
+
+
+def category_region_matrix(detail: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """Net variance with categories down and the listed regions across."""
+    return net_variance_matrix(detail, "category_name", "region_name", regions)
+
+
+def department_category_matrix(detail: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Net variance with departments down and the listed categories across."""
+    return net_variance_matrix(detail, "department_name", "category_name", categories)
+
+
 def net_variance_matrix(detail: DataFrame, rows: str, columns: str, values: Sequence[str]) -> DataFrame:
     """Net variance with ``rows`` down and the listed ``columns`` values across (a pivot).
 

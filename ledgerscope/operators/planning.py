@@ -47,7 +47,7 @@ def plan_budget(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame,
     amount = base x region weight x department weight x seasonality x
     (1 + growth x (year - base year)), rounded half up to cents, then floored
     at 0. A Corporate-style override replaces the region weight when present.
-    ``budget_id`` is left to :func:`number_rows`.
+    ``budget_id`` is left to :func:`assign_surrogate_keys`.
     """
     months = (calendar.select("month_start_date").distinct()
               .select("month_start_date", F.year("month_start_date").alias("year"),
@@ -74,7 +74,7 @@ def plan_budget(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame,
                        F.greatest(rounded, F.lit(0)).cast(MONEY).alias("budget_amount"))
 
 
-def number_rows(df: DataFrame, order_by: list[str], id_col: str, start: int = 1) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, order_by: list[str], id_col: str, start: int = 1) -> DataFrame:
     """Consecutive ids in ``order_by`` order without moving all rows into one task.
 
     Rows are numbered within each month (the first order column) by a window
@@ -92,11 +92,25 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str, start: int = 1)
             .drop("_rn", "_off"))
 
 
+def plan_revenue_budget(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame,
+                        regions: DataFrame, categories: DataFrame) -> DataFrame:
+    """The revenue lines of the driver-based plan (departments without a revenue assignment get none)."""
+    plan = plan_budget(calendar, drivers, seasonality, assignment, regions, categories)
+    return plan.filter(F.col("account_type") == "Revenue")
+
+
+def plan_expense_budget(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame,
+                        regions: DataFrame, categories: DataFrame) -> DataFrame:
+    """The expense lines of the driver-based plan, with region-weight overrides applied."""
+    plan = plan_budget(calendar, drivers, seasonality, assignment, regions, categories)
+    return plan.filter(F.col("account_type") == "Expense")
+
+
 def build_annual_plan(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame,
                       regions: DataFrame, categories: DataFrame) -> DataFrame:
     """The driver-based budget table with budget ids 1, 2, 3... in month, department, category, region order."""
     plan = plan_budget(calendar, drivers, seasonality, assignment, regions, categories)
-    return number_rows(plan, PLAN_KEY, "budget_id").select(*BUDGET_COLUMNS)
+    return assign_surrogate_keys(plan, PLAN_KEY, "budget_id").select(*BUDGET_COLUMNS)
 
 
 def apply_scenario(budget: DataFrame, drivers: DataFrame, floor: float = 0.35) -> DataFrame:

@@ -62,7 +62,7 @@ _DIMENSIONS = {
 }
 
 
-def default_dimension(spark: SparkSession, name: str) -> DataFrame:
+def default_dimensions(spark: SparkSession, name: str) -> DataFrame:
     """The standard ``dim_department``, ``dim_category`` or ``dim_region`` table; callers may pass their own."""
     rows, schema = _DIMENSIONS[name]
     return spark.createDataFrame(rows, schema)

@@ -6,7 +6,7 @@ The amounts are made up for the tests; the dimensions are the standard ones.
 import datetime as dt
 from decimal import Decimal as D
 
-from ledgerscope.sources.dimensions import build_calendar, default_dimension
+from ledgerscope.sources.dimensions import build_calendar, default_dimensions
 from ledgerscope.sources.tables import Ledger
 
 BUDGET_SCHEMA = ("budget_id bigint, month_start_date date, department_id bigint, category_id bigint, "
@@ -57,7 +57,7 @@ def edge_ledger(spark, budget=BUDGET, actuals=ACTUALS) -> Ledger:
         actuals=spark.createDataFrame(actuals, ACTUAL_SCHEMA),
         budget=spark.createDataFrame(budget, BUDGET_SCHEMA),
         calendar=calendar(spark),
-        departments=default_dimension(spark, "dim_department"),
-        categories=default_dimension(spark, "dim_category"),
-        regions=default_dimension(spark, "dim_region"),
+        departments=default_dimensions(spark, "dim_department"),
+        categories=default_dimensions(spark, "dim_category"),
+        regions=default_dimensions(spark, "dim_region"),
     )

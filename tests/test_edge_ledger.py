@@ -148,8 +148,26 @@ def test_calendar_attributes(spark):
 
 
 def test_default_dimensions(spark):
-    from ledgerscope.sources.dimensions import default_dimension
+    from ledgerscope.sources.dimensions import default_dimensions
 
-    assert default_dimension(spark, "dim_department").count() == 7
-    assert default_dimension(spark, "dim_category").filter("account_type = 'Revenue'").count() == 3
-    assert default_dimension(spark, "dim_region").count() == 5
+    assert default_dimensions(spark, "dim_department").count() == 7
+    assert default_dimensions(spark, "dim_category").filter("account_type = 'Revenue'").count() == 3
+    assert default_dimensions(spark, "dim_region").count() == 5
+
+
+def test_slicers_and_grouped_kpis(cells, ledger):
+    dims = (ledger.calendar, ledger.departments, ledger.categories, ledger.regions)
+    feb = measures.variance_detail(cells, *dims, months_in=[d("2024-02-01")], regions_in=["North"])
+    assert {(r.month_start_date, r.region_name) for r in feb.collect()} == {(d("2024-02-01"), "North")}
+    both = measures.variance_detail(cells, *dims, departments_in=["Sales", "HR"])
+    assert {r.department_name for r in both.collect()} == {"Sales", "HR"}
+    by_month = measures.financial_kpis(measures.variance_detail(cells, *dims), by=["month_start_date"])
+    assert by_month.count() == 3 and "month_start_date" in by_month.columns
+
+
+def test_matrix_has_one_column_per_listed_member(cells, ledger):
+    detail = measures.variance_detail(cells, ledger.calendar, ledger.departments, ledger.categories, ledger.regions)
+    m = measures.department_region_matrix(detail, ["North", "South", "Nowhere"])
+    assert m.columns == ["department_name", "North", "South", "Nowhere"]
+    sales = m.filter("department_name = 'Sales'").first()
+    assert sales.North == D("-500.00") and sales.Nowhere is None
