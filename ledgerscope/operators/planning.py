@@ -123,32 +123,54 @@ def apply_scenario(budget: DataFrame, drivers: DataFrame, floor: float = 0.35) -
             .select(*BUDGET_COLUMNS, "scenario_amount"))
 
 
-def daily_shares(budget: DataFrame, calendar: DataFrame, keep: list[str]) -> DataFrame:
+def day_weights(calendar: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """Per calendar day: cumulative weight within its month up to and before it, and the month's total.
+
+    ``weights`` holds ``date, weight`` (non-negative integers); days without a
+    row weigh 0. Without it every day weighs 1. The windows run over the
+    calendar, partitioned by month, never over fact rows.
+    """
+    days = calendar.select("date", "month_start_date")
+    if weights is None:
+        w = days.withColumn("_w", F.lit(1).cast("decimal(38,0)"))
+    else:
+        w = days.join(weights.select("date", F.col("weight").cast("decimal(38,0)").alias("_w")), "date", "left") \
+            .withColumn("_w", F.coalesce(F.col("_w"), F.lit(0).cast("decimal(38,0)")))
+    month = Window.partitionBy("month_start_date")
+    upto = month.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (w.withColumn("_cum", F.sum("_w").over(upto)).withColumn("_tot", F.sum("_w").over(month))
+            .select("date", "month_start_date", (F.col("_cum") - F.col("_w")).alias("_prev"), "_cum", "_tot"))
+
+
+def daily_shares(budget: DataFrame, calendar: DataFrame, keep: list[str],
+                 weights: DataFrame | None = None) -> DataFrame:
     """One row per allocated budget row and day of its month: ``keep`` columns, ``date`` and ``cents``.
 
-    For c cents over N days, day i gets floor(c*i/N) - floor(c*(i-1)/N), so
-    the shares add back to c for positive and negative amounts alike. Only
-    rows dated on a calendar month start are allocated. The month-day table
-    is bounded by the calendar span and is broadcast, so the expansion runs
-    where the budget rows are, with no shuffle.
+    For c cents, a day whose month has total weight W and cumulative weight
+    C (P before it) gets floor(c*C/W) - floor(c*P/W), so the shares add back
+    to c for positive and negative amounts alike; with equal weights day i of
+    N gets floor(c*i/N) - floor(c*(i-1)/N). Only rows dated on a calendar
+    month start are allocated; a month whose weights sum to 0 cannot be and
+    fails the job. The month-day table is bounded by the calendar span and is
+    broadcast, so the expansion runs where the budget rows are, with no shuffle.
     """
-    days = calendar.select("date", "month_start_date", F.col("day_of_month").alias("_dom"))
-    n_days = days.groupBy("month_start_date").agg(F.count(F.lit(1)).alias("_n"))
-    month_days = F.broadcast(days.join(n_days, "month_start_date")
-                             .join(calendar.filter(F.col("day_of_month") == 1)
-                                   .select(F.col("date").alias("month_start_date")), "month_start_date", "left_semi"))
+    starts = calendar.filter(F.col("day_of_month") == 1).select(F.col("date").alias("month_start_date"))
+    month_days = F.broadcast(day_weights(calendar, weights).join(starts, "month_start_date", "left_semi"))
+    cents = "CAST(budget_amount * 100 AS DECIMAL(38,0))"
     return budget.select(*keep, "month_start_date", "budget_amount").join(month_days, "month_start_date").selectExpr(
         *keep, "date",
-        "CAST(floor(CAST(budget_amount * 100 AS DECIMAL(38,0)) * _dom / _n)"
-        " - floor(CAST(budget_amount * 100 AS DECIMAL(38,0)) * (_dom - 1) / _n) AS DECIMAL(38,0)) AS cents")
+        f"CASE WHEN _tot = 0 THEN raise_error('allocation weights of a month sum to zero') ELSE "
+        f"CAST(floor({cents} * _cum / _tot) - floor({cents} * _prev / _tot) AS DECIMAL(38,0)) END AS cents")
 
 
-def allocate_to_days(budget: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Monthly budget amounts spread over the days of their month in equal shares exact to the cent.
+def allocate_to_days(budget: DataFrame, calendar: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """Monthly budget amounts spread over the days of their month, exact to the cent.
 
-    Output sums per budget id and day, so an exactly repeated row adds twice.
+    Shares are equal by default or proportional to ``weights`` (``date,
+    weight``). Output sums per budget id and day, so an exactly repeated row
+    adds twice.
     """
-    shares = daily_shares(budget, calendar, ["budget_id"])
+    shares = daily_shares(budget, calendar, ["budget_id"], weights)
     return shares.groupBy("budget_id", "date").agg(
         F.expr("CAST(SUM(cents) / 100 AS DECIMAL(18,2))").alias("daily_amount"))
 

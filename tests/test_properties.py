@@ -134,3 +134,23 @@ def test_ranking_shares_ranks_on_ties(spark):
     three = {r.category_name: r.variance_rank for r in _ranked_by_size(net, "category_name", 3).collect()}
     assert two == {"a": 1, "b": 1}
     assert three == {"a": 1, "b": 1, "c": 3, "d": 3}
+
+
+def test_weighted_allocation_matches_brute_force(spark):
+    cal = calendar(spark, "2024-03-01", "2024-03-31")
+    # Weekdays weigh 2, Saturdays 1, Sundays nothing.
+    weights = cal.select("date", F.when(F.col("day_name") == "Sunday", 0)
+                         .when(F.col("day_name") == "Saturday", 1).otherwise(2).alias("weight"))
+    budget = spark.createDataFrame([(1, "2024-03-01", Decimal("1000.01")), (2, "2024-03-01", Decimal("-77.77"))],
+                                   "budget_id bigint, month_start_date string, budget_amount decimal(18,2)") \
+        .withColumn("month_start_date", F.col("month_start_date").cast("date"))
+    got = {(r.budget_id, r.date): r.daily_amount for r in planning.allocate_to_days(budget, cal, weights).collect()}
+    w = [(r.date, r.weight) for r in weights.orderBy("date").collect()]
+    total = sum(x for _, x in w)
+    for bid, amount in [(1, Decimal("1000.01")), (2, Decimal("-77.77"))]:
+        c, cum = int(amount * 100), 0
+        for day, x in w:
+            share = (c * (cum + x)) // total - (c * cum) // total
+            cum += x
+            assert got[(bid, day)] == Decimal(share) / 100
+        assert sum(v for (b, _), v in got.items() if b == bid) == amount
