@@ -90,3 +90,18 @@ def month_end_close_run(spark: SparkSession, ledger: Ledger, base_actuals_path:
     facts = {"fact_actuals": ActualsStore(os.path.join(root, "actuals")).sql_relation(base_actuals_path),
              "fact_budget": parquet_relation(budget_path(os.path.join(root, "budget")))}
     return refresh_reporting_views(spark, updated, os.path.join(root, "reports"), facts)
+
+
+# Reference SQL for the close: the cells over the loaded actuals and the merged budget.
+
+def _close_sql() -> str:
+    from ledgerscope.operators.reconcile import MONTHLY_BUDGET_VS_ACTUAL_SQL
+    from ledgerscope.plans.loads import INCREMENTAL_ACTUALS_LOAD_SQL, LOAD_BUDGET_REVISIONS_SQL
+
+    cells = (MONTHLY_BUDGET_VS_ACTUAL_SQL.replace("FROM fact_actuals f", "FROM closed_actuals f")
+             .replace("FROM fact_budget GROUP BY ALL", "FROM closed_budget GROUP BY ALL"))
+    return (f"WITH closed_actuals AS ({INCREMENTAL_ACTUALS_LOAD_SQL}), "
+            f"closed_budget AS ({LOAD_BUDGET_REVISIONS_SQL}) SELECT * FROM ({cells}) c")
+
+
+MONTH_END_CLOSE_RUN_SQL = _close_sql()

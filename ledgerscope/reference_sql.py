@@ -15,6 +15,8 @@ from ledgerscope.operators import ranking as t
 from ledgerscope.operators import rollups as v
 from ledgerscope.operators import sampling as s
 from ledgerscope.operators.reconcile import MONTHLY_BUDGET_VS_ACTUAL_SQL, over_cells
+from ledgerscope.plans import close, loads
+from ledgerscope.sources import landing
 
 
 def _over_view(view: str, body: str) -> str:
@@ -97,4 +99,10 @@ REFERENCE_SQL = {
     "inject_duplicates": s.INJECT_DUPLICATES_SQL,
     "inject_value_defects": s.INJECT_VALUE_DEFECTS_SQL,
     "inject_unbudgeted": s.INJECT_UNBUDGETED_SQL,
+    "conform_types": landing.CONFORM_TYPES_SQL,
+    "repair_swapped_month": landing.REPAIR_SWAPPED_MONTH_SQL,
+    "load_actuals_upload": loads.LOAD_ACTUALS_UPLOAD_SQL,
+    "incremental_actuals_load": loads.INCREMENTAL_ACTUALS_LOAD_SQL,
+    "load_budget_revisions": loads.LOAD_BUDGET_REVISIONS_SQL,
+    "month_end_close_run": close.MONTH_END_CLOSE_RUN_SQL,
 }
