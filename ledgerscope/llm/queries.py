@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import bpe, exact_dedup, mixing, quality, simhash
+from ledgerscope.llm import bpe, exact_dedup, mixing, private_data, quality, simhash, training_order, warc
 from ledgerscope.llm.tables import new_folder, read_table
 
 INDEX_BUCKETS = 64
@@ -46,3 +46,28 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = encoded.withColumn("decoded", codec.decode(F.col("ids")))
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the personal data in each document."""
+    found = private_data.find(read_table(spark, folder, "documents"))
+    ruled = F.filter("spans", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(ruled, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(ruled).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as UTF-8 byte ids in training order; one row per sequence written.
+
+    No UTF-8 text holds the bytes 255 and 254, which end documents and pad.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", F.col("text").cast("binary").alias("ids"))
+    return training_order.write_in_training_order(docs, new_folder(spark, "training-order"), length=2048, width=1, end_id=255, pad_id=254)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as read back from archives that all pages were written to."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    records = warc.read_archives(warc.write_archives(pages, new_folder(spark, "archives")))
+    return records.filter("error IS NULL").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
