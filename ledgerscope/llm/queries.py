@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import bpe, exact_dedup, mixing, private_data, quality, simhash, training_order, warc
-from ledgerscope.llm.tables import new_folder, read_table
+from ledgerscope.llm import bpe, exact_dedup, mixing, private_data, quality, repeated_text, simhash, training_order, warc
+from ledgerscope.llm.tables import new_folder, read_table, stored
 
 INDEX_BUCKETS = 64
 
@@ -71,3 +71,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"))
     records = warc.read_archives(warc.write_archives(pages, new_folder(spark, "archives")))
     return records.filter("error IS NULL").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the passages that earlier documents hold."""
+    kept = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    return stored(kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")), "repeated-passages")
