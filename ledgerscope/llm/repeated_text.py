@@ -5,11 +5,13 @@ windows by one digit after another, the most significant first, and go on with t
 groups that still hold several documents; after the last digit, equal groups are
 exactly the repeated windows. Most windows drop out in the first pass:
 
+0. Whole texts that an earlier document has are settled first.
 1. A window's first digit is the smallest hash among its short byte runs.
    Neighbouring windows mostly share it, so a document has few distinct values.
 2. The second digit is the content of a stretch of windows with the same first digit.
-   Equal stretches are settled together.
-3. Where stretches differ, the last digit is the content of each window.
+   Equal stretches are settled together. Different ones can share a window only if
+   they agree on the bytes before or behind the run that gave the first digit.
+3. Where they do, the last digit is the content of each window.
 
 Texts are never shuffled. A pass reads the documents where they lie, and each task
 takes the stretches to look at from a file for its partition.
@@ -25,7 +27,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.files import locate
@@ -35,7 +37,12 @@ from ledgerscope.llm.tables import new_folder, stored
 RUN = 20
 #: Bytes hashed at once; longer texts are worked on piece by piece.
 PIECE = 1 << 20
-ROW_BITS = 40
+#: Documents a task holds at once.
+DOCS_AT_ONCE = 1000
+#: Rows a task gathers before it passes them on.
+ROWS_AT_ONCE = 1 << 18
+#: Low bits of ``monotonically_increasing_id`` that count the rows of a partition.
+ROW_BITS = 33
 BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
@@ -73,13 +80,14 @@ def _sliding(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - done)], x[width - done:]) if width > done else x
 
 
-def _pieces(data: np.ndarray, length: int) -> Iterator[tuple[int, Pieces, np.ndarray]]:
-    """(offset, hashes, first digit of each window) for each piece; every window starts in one piece."""
+def _pieces(data: np.ndarray, length: int) -> Iterator[tuple[int, Pieces, np.ndarray, np.ndarray]]:
+    """(offset, content hashes, hash of each run, first digit of each window) per piece; a window starts in one piece."""
     run = min(RUN, length)
     for at in range(0, len(data) - length + 1, PIECE):
         part = Pieces(data[at:at + PIECE + length - 1])
         n = len(part.sums) - 1
-        yield at, part, _sliding(part.hashes(slice(0, n - run + 1), slice(run, n + 1)), length - run + 1)
+        runs = part.hashes(slice(0, n - run + 1), slice(run, n + 1))
+        yield at, part, runs, _sliding(runs, length - run + 1)
 
 
 def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,12 +96,20 @@ def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(np.r_[start, len(first)])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray]]]:
-    """Batches with their first row's place, counted over all partitions, and their texts as bytes."""
-    at = TaskContext.get().partitionId() << ROW_BITS
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield at, batch, [np.frombuffer(t.as_buffer(), np.uint8) if t.is_valid else np.zeros(0, np.uint8) for t in batch.column("data")]
-        at += len(batch)
+        for at in range(0, len(batch), DOCS_AT_ONCE):
+            yield batch.slice(at, DOCS_AT_ONCE)
+
+
+def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(t.as_buffer(), np.uint8) if t.is_valid else np.zeros(0, np.uint8) for t in batch.column("data")]
+
+
+def _bounds(listed: dict[str, np.ndarray], batch: pa.RecordBatch) -> list[slice]:
+    """Where the listed rows of each text of a batch lie."""
+    at = batch.column("at").to_numpy()
+    return [slice(*x) for x in zip(np.searchsorted(listed["at"], at).tolist(), np.searchsorted(listed["at"], at, "right").tolist())]
 
 
 def _repeated(key: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -136,17 +152,26 @@ def _join(parts: list[np.ndarray], kind: type = np.int64) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
-def _first_pass(docs: DataFrame, length: int) -> DataFrame:
-    """(at, digit) of first digits that occur in several documents.
+def _copies(docs: DataFrame, length: int) -> DataFrame:
+    """(at, start, count) of whole texts that an earlier document has too; no pass needs to look at them."""
+    texts = docs.select("at", "rank", F.octet_length("data").alias("n"), F.sha2("data", 256).alias("digest")).filter(F.col("n") >= length)
+    first = texts.groupBy("digest").agg(F.min("rank").alias("first"))
+    return texts.join(first, "digest").filter("rank > first").select("at", F.lit(0).cast("long").alias("start"), (F.col("n") - length + 1).cast("long").alias("count"))
+
+
+def _first_pass(docs: DataFrame, length: int, copies: str) -> DataFrame:
+    """(at, digit) of first digits that occur in several documents, ``copies`` left out.
 
     Where a batch holds a digit several times, all its documents have the answer; one
     row alone asks the other batches. So no digit is common after this.
     """
     def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for at, _, texts in _texts(batches):
-            own = [np.unique(_join([first[_stretches(first)[0]] for _, _, first in _pieces(data, length)], np.uint64)) for data in texts]
+        listed = _own_rows(copies, ["at"])
+        for batch in _parts(batches):
+            own = [np.unique(_join([first[_stretches(first)[0]] for *_, first in _pieces(data, length)], np.uint64))
+                   if known.start == known.stop else np.zeros(0, np.uint64) for data, known in zip(_texts(batch), _bounds(listed, batch))]
             digit = _join(own, np.uint64)
-            place = np.repeat(np.arange(at, at + len(own)), [len(d) for d in own])
+            place = np.repeat(batch.column("at").to_numpy(), [len(d) for d in own])
             order = np.argsort(digit, kind="stable")
             digit, place = digit[order], place[order]
             same = digit[1:] == digit[:-1]
@@ -155,42 +180,74 @@ def _first_pass(docs: DataFrame, length: int) -> DataFrame:
             yield _batch(digit=np.r_[digit[shared], digit[asks]], at=np.r_[place[shared], place[asks]],
                          known=np.r_[np.ones(shared.sum(), bool), np.zeros(asks.sum(), bool)])
 
-    rows = docs.select("data").mapInArrow(digits, "digit long, at long, known boolean")
-    group = Window.partitionBy("digit", F.when(F.col("known"), F.col("at")))
+    rows = docs.select("at", "data").mapInArrow(digits, "digit long, at long, known boolean").withColumn("alone", F.when(F.col("known"), F.col("at")))
+    group = Window.partitionBy("digit", "alone")
     several = rows.withColumn("low", F.min("at").over(group)).withColumn("high", F.max("at").over(group)).filter("known OR low != high")
     return several.select("at", "digit")
 
 
-def _pass(docs: DataFrame, folder: str, columns: list[str], rows_of: Callable) -> DataFrame:
-    """Rows (digit, content, rank, at, start, count, settled) of the stretches that ``rows_of`` finds in each text.
+def _sides(part: Pieces, runs: np.ndarray, digit: np.ndarray, start: np.ndarray, count: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """What surrounds the run that gave a stretch its digit: the content of half a window's other bytes on either side.
+
+    A window covers one of the two sides at least. A side that no window of the stretch
+    covers is 0. ``tied`` stretches hold several runs with that hash, so no one place.
+    """
+    run = min(RUN, length)
+    side, width = -(-(length - run) // 2), count + length - run
+    at = np.arange(width.sum()) + np.repeat(start - np.cumsum(width) + width, width)
+    same, begins = runs[at] == np.repeat(digit, width), np.cumsum(width) - width
+    place = np.maximum.reduceat(np.where(same, at, 0), begins)
+    before, behind = place - side >= start, place + run + side <= start + count - 1 + length
+    left, right = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
+    left[before] = part.hashes(place[before] - side, place[before])
+    right[behind] = part.hashes(place[behind] + run, place[behind] + run + side)
+    return {"left": left, "right": right, "tied": np.add.reduceat(same.astype(np.int64), begins) > 1}
+
+
+def _pass(docs: DataFrame, folder: str, columns: list[str], rows_of: Callable, more: str = "") -> DataFrame:
+    """The rows that ``rows_of`` finds in the listed stretches of each text, with the text's rank and place.
 
-    ``settled`` rows repeat a row of an earlier document in the same batch.
+    ``settled`` rows repeat a row of an earlier document read by the same task.
     """
+    def flush(found: list[tuple[int, int, dict]]) -> pa.RecordBatch:
+        own = {c: np.concatenate([f[2][c] for f in found]) for c in found[0][2]}
+        sizes = [len(f[2]["digit"]) for f in found]
+        rank, at = (np.repeat(np.array([f[k] for f in found], np.int64), sizes) for k in (0, 1))
+        return _batch(rank=rank, at=at, settled=_repeated(own["digit"] ^ (own["content"] * np.uint64(BASE)), rank), **own)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = _own_rows(folder, columns)
-        for at, batch, texts in _texts(batches):
-            rank = batch.column("rank").to_numpy()
-            bounds = np.searchsorted(listed["at"], np.arange(at, at + len(texts) + 1))
-            found = []
-            for i, data in enumerate(texts):
-                if bounds[i] < bounds[i + 1]:
-                    own = {c: v[bounds[i]:bounds[i + 1]] for c, v in listed.items()}
-                    found += [(i, *x) for x in rows_of(data, own)]
-            if found:
-                which = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
-                digit, content, start, count = (_join([f[k] for f in found]) for k in (1, 2, 3, 4))
-                yield _batch(digit=digit, content=content, rank=rank[which], at=at + which, start=start, count=count,
-                             settled=_repeated(digit ^ (content * np.uint64(BASE)), rank[which]))
-
-    return docs.select("rank", "data").mapInArrow(read, "digit long, content long, rank long, at long, start long, count long, settled boolean")
-
-
-def _settle(rows: DataFrame) -> DataFrame:
-    """Add ``repeated``: an earlier document has the content; and ``mixed``: the digit has further contents."""
-    digit = ["digit", F.when(F.col("settled"), F.col("at"))]
-    whole, group = Window.partitionBy(*digit), Window.partitionBy(*digit, "content")
-    return (rows.withColumn("mixed", F.min("content").over(whole) != F.max("content").over(whole))
-            .withColumn("repeated", F.col("settled") | (F.min("rank").over(group) < F.col("rank"))))
+        found, size = [], 0
+        for batch in _parts(batches):
+            for rank, at, data, own in zip(batch.column("rank").to_pylist(), batch.column("at").to_pylist(), _texts(batch), _bounds(listed, batch)):
+                if own.start < own.stop:
+                    for rows in rows_of(data, {c: v[own] for c, v in listed.items()}):
+                        found.append((rank, at, rows))
+                        size += len(rows["digit"])
+                        if size >= ROWS_AT_ONCE:
+                            yield flush(found)
+                            found, size = [], 0
+        if found:
+            yield flush(found)
+
+    schema = "rank long, at long, settled boolean, digit long, content long, start long, count long" + more
+    rows = docs.select("at", "rank", "data").mapInArrow(read, schema)
+    return rows.withColumn("alone", F.when(F.col("settled"), F.col("at")))
+
+
+def _repeated_before() -> Column:
+    """Whether an earlier document has a row's content."""
+    return F.col("settled") | (F.min("rank").over(Window.partitionBy("digit", "alone", "content")) < F.col("rank"))
+
+
+def _may_share_windows() -> Column:
+    """Whether a stretch with other content may hold some of a stretch's windows."""
+    def differ(*by: str) -> Column:
+        group = Window.partitionBy("digit", "alone", *by)
+        return F.min("content").over(group) != F.max("content").over(group)
+
+    tied = F.max("tied").over(Window.partitionBy("digit", "alone"))
+    return (tied & differ()) | ((F.col("left") != 0) & differ("left")) | ((F.col("right") != 0) & differ("right"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,36 +260,39 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     ``docs`` must give the same partitions and row order each time, as table scans do.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)).alias("rank"), F.col(text_col).cast("binary").alias("data"))
+    rows = docs.select(F.monotonically_increasing_id().alias("at"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)).alias("rank"), F.col(text_col).cast("binary").alias("data"))
 
-    def stretches(data: np.ndarray, own: dict) -> Iterator[tuple]:
+    def stretches(data: np.ndarray, own: dict) -> Iterator[dict]:
         digits = own["digit"].view(np.uint64)
-        for at, part, first in _pieces(data, length):
+        for at, part, runs, first in _pieces(data, length):
             start, count = _stretches(first)
             take = np.isin(first[start], digits)
             start, count = start[take], count[take]
-            yield first[start], part.hashes(start, start + count + length - 1), start + at, count
+            if len(start):
+                yield {"digit": first[start], "content": part.hashes(start, start + count + length - 1), "start": start + at, "count": count,
+                       **_sides(part, runs, first[start], start, count, length)}
 
-    def windows(data: np.ndarray, own: dict) -> Iterator[tuple]:
+    def windows(data: np.ndarray, own: dict) -> Iterator[dict]:
         for begin, count in zip(own["start"].tolist(), own["count"].tolist()):
-            _, part, first = next(_pieces(data[begin:begin + count + length - 1], length))
+            _, part, _, first = next(_pieces(data[begin:begin + count + length - 1], length))
             start = np.arange(count)
-            yield first, part.hashes(start, start + length), start + begin, np.ones(count, np.int64)
+            yield {"digit": first, "content": part.hashes(start, start + length), "start": start + begin, "count": np.ones(count, np.int64)}
 
-    shared = _per_partition(_first_pass(rows, length), "repeats-digit")
-    second = stored(_settle(_pass(rows, shared, ["at", "digit"], stretches)).filter("repeated OR mixed")
-                    .select("at", "start", "count", "repeated"), "repeats-stretch")
+    copies = stored(_copies(rows, length), "repeats-copies")
+    shared = _per_partition(_first_pass(rows, length, _per_partition(copies, "repeats-copies")), "repeats-digit")
+    second = _pass(rows, shared, ["at", "digit"], stretches, ", left long, right long, tied boolean")
+    second = second.withColumn("repeated", _repeated_before()).withColumn("mixed", _may_share_windows())
+    second = stored(second.filter("repeated OR mixed").select("at", "start", "count", "repeated"), "repeats-stretch")
     mixed = _per_partition(second.filter("NOT repeated").drop("repeated"), "repeats-mixed")
-    third = _settle(_pass(rows, mixed, ["at", "start", "count"], windows)).filter("repeated").select("at", "start", "count")
-    removed = _per_partition(second.filter("repeated").drop("repeated").union(third), "repeats-removed")
+    third = _pass(rows, mixed, ["at", "start", "count"], windows).withColumn("repeated", _repeated_before())
+    third = third.filter("repeated").select("at", "start", "count")
+    removed = _per_partition(second.filter("repeated").drop("repeated").union(third).union(copies), "repeats-removed")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = _own_rows(removed, ["at", "start", "count"])
-        for at, batch, texts in _texts(batches):
-            bounds = np.searchsorted(listed["at"], np.arange(at, at + len(texts) + 1))
+        for batch in _parts(batches):
             out = []
-            for i, data in enumerate(texts):
-                own = slice(bounds[i], bounds[i + 1])
+            for data, own in zip(_texts(batch), _bounds(listed, batch)):
                 if own.start == own.stop:
                     out.append((len(data), 0, 0, data.tobytes()))
                     continue
@@ -245,4 +305,4 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.select("doc_id", "data").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.select("at", "doc_id", "data").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

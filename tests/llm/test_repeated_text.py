@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from ledgerscope.llm import repeated_text
@@ -31,9 +32,8 @@ def passages(seed, count):
     return ["".join(letters(rng.randrange(0, 60)) + rng.choice(shared) for _ in range(rng.randrange(0, 5))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("length, piece, made", [(50, 1 << 20, texts() + passages(1, 150)), (50, 64, passages(2, 120)), (12, 1 << 20, passages(3, 60))])
-def test_cuts_what_brute_force_cuts(spark, monkeypatch, length, piece, made):
-    monkeypatch.setattr(repeated_text, "PIECE", piece)
+@pytest.mark.parametrize("length, made", [(50, texts() + passages(1, 150)), (12, passages(3, 60)), (31, passages(5, 200))])
+def test_cuts_what_brute_force_cuts(spark, length, made):
     docs = stored(documents(spark, made).repartition(5), "test")
     out = repeated_text.remove_repeats(docs, length).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out} == plain(made, length)
@@ -41,3 +41,11 @@ def test_cuts_what_brute_force_cuts(spark, monkeypatch, length, piece, made):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert repeated_text.remove_repeats(stored(documents(spark, []), "test")).count() == 0
+
+
+def test_first_digits_do_not_depend_on_pieces(monkeypatch):
+    data = np.frombuffer("".join(passages(4, 30)).encode(), np.uint8)
+    (*_, whole), = repeated_text._pieces(data, 50)
+    monkeypatch.setattr(repeated_text, "PIECE", 64)
+    parts = list(repeated_text._pieces(data, 50))
+    assert len(parts) > 9 and (np.concatenate([first for *_, first in parts]) == whole).all()
