@@ -107,8 +107,8 @@ def rules_on_text(text: Column) -> dict[str, Column]:
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second over a sample of ``docs``, best first."""
-    sample = docs.limit(sample_rows).persist()
+    """Rule names by rejections per second over about ``sample_rows`` documents, best first."""
+    sample = docs.sample(min(1.0, sample_rows / max(1, docs.count())), seed=1).persist()
     try:
         sample.count()
         gain = {}
