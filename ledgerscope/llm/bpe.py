@@ -9,6 +9,7 @@ their ids worthwhile.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-#: Words and fragments whose ids a worker keeps; it starts anew beyond that.
-CACHE_WORDS = 400_000
+#: Words, and fragments of words that were cut, whose ids a worker keeps; it starts anew beyond that.
+CACHE_WORDS = 600_000
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -54,16 +55,24 @@ class ForcedBoundaryEncoder:
 
     def fragment(self, letters: str, last: bool) -> bytes:
         if (ids := self.fragments.get((letters, last))) is None:
-            tokens = (self.final if last else self.inner).tokenize(letters)
-            ids = self.fragments[letters, last] = np.array([t.id for t in tokens], "<u4").tobytes()
+            if len(self.fragments) >= CACHE_WORDS:
+                self.fragments = {}
+            ids = self.fragments[letters, last] = self.merge(letters, last)
         return ids
 
+    def merge(self, letters: str, last: bool) -> bytes:
+        ids = [t.id for t in (self.final if last else self.inner).tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def word(self, word: str) -> bytes:
         letters = "".join([self.letters[b] for b in word.encode()])
         cuts = [i for i in range(1, len(letters)) if letters[i - 1:i + 1] not in self.joined]
-        ids = b"".join([self.fragment(letters[a:b], b == len(letters)) for a, b in zip([0, *cuts], [*cuts, len(letters)])])
-        if len(self.words) >= CACHE_WORDS or len(self.fragments) >= CACHE_WORDS:
-            self.words, self.fragments = {}, {}
+        if cuts:
+            ids = b"".join([self.fragment(letters[a:b], b == len(letters)) for a, b in zip([0, *cuts], [*cuts, len(letters)])])
+        else:
+            ids = self.merge(letters, True)
+        if len(self.words) >= CACHE_WORDS:
+            self.words = {}
         self.words[word] = ids
         return ids
 
