@@ -23,11 +23,11 @@ from ledgerscope.plans.loads import (
     ActualsStore,
     budget_path,
     incremental_actuals_load,
-    load_budget_revisions,
     parquet_relation,
+    store_budget_revisions,
 )
-from ledgerscope.sources.catalog import ensure_schema, publish_parquet, publish_sql, schema_location
-from ledgerscope.sources.tables import Ledger
+from ledgerscope.sources.catalog import ensure_schema, publish_parquet, publish_sql, publish_version, schema_location
+from ledgerscope.sources.tables import BUDGET_COLUMNS, Ledger
 
 REPORTING_SCHEMA = "reporting"
 
@@ -46,50 +46,55 @@ def validate_staging_load(spark: SparkSession, ledger: Ledger, root: str) -> Dat
 
 
 def refresh_reporting_views(spark: SparkSession, ledger: Ledger, root: str, fact_sources: dict[str, str],
-                            schema: str = REPORTING_SCHEMA) -> DataFrame:
+                            schema: str = REPORTING_SCHEMA, runs: DataFrame | None = None) -> DataFrame:
     """Rebuild the cells and publish them with the staging tables and the eight reporting views.
 
-    The cells and copies of the (small) dimension tables go to a new version
-    folder; the fact tables are published through ``fact_sources``, SQL
-    relations (such as ``parquet.`path```) that read the stored facts where
-    they are, so the facts are never copied. Views are replaced only after
-    the version is fully written.
+    Cells, copies of the dimensions and the load ``runs`` that the facts consist of are
+    written under a new version. All views read the version that the view
+    ``current_version`` names; replacing that one view publishes everything at once.
+    ``fact_sources`` are SQL relations over the stored facts, which are not copied;
+    they may read the published runs from ``{schema}.published_runs``.
     """
-    cells = monthly_budget_vs_actual(ledger.actuals, ledger.budget, ledger.calendar)
-    version = os.path.join(root, "versions", uuid.uuid4().hex)
-    cells.write.mode("overwrite").parquet(os.path.join(version, "cells"))
-    dims = {"dim_date": ledger.calendar, "dim_department": ledger.departments,
-            "dim_category": ledger.categories, "dim_region": ledger.regions}
-    for name, df in dims.items():
-        df.write.mode("overwrite").parquet(os.path.join(version, name))
+    version = uuid.uuid4().hex
+    tables = {"monthly_budget_vs_actual": monthly_budget_vs_actual(ledger.actuals, ledger.budget, ledger.calendar),
+              "dim_date": ledger.calendar, "dim_department": ledger.departments, "dim_category": ledger.categories,
+              "dim_region": ledger.regions, "published_runs": spark.createDataFrame([], "run string") if runs is None else runs}
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(root, name, f"version={version}"))
     ensure_schema(spark, schema, schema_location(root))
-    for name in dims:
-        publish_parquet(spark, schema, name, os.path.join(version, name))
+    if not spark.catalog.tableExists(f"{schema}.current_version"):
+        publish_version(spark, schema, version)
+    for name, df in tables.items():
+        publish_parquet(spark, schema, name, os.path.join(root, name), df.columns)
     for name, relation in fact_sources.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM {relation}")
-    publish_parquet(spark, schema, "monthly_budget_vs_actual", os.path.join(version, "cells"))
     relations = {"cells": "monthly_budget_vs_actual", "dim_date": "dim_date", "dim_department": "dim_department",
                  "dim_category": "dim_category", "dim_region": "dim_region"}
     for name, body in VIEW_SQL.items():
         publish_sql(spark, schema, name, body, relations)
-    return spark.read.parquet(os.path.join(version, "cells"))
+    publish_version(spark, schema, version)
+    return spark.read.parquet(os.path.join(root, "monthly_budget_vs_actual", f"version={version}"))
 
 
 def month_end_close_run(spark: SparkSession, ledger: Ledger, base_actuals_path: str, actuals_landing: DataFrame,
-                        budget_landing: DataFrame, root: str, files_per_step: int = 4) -> DataFrame:
+                        budget_landing: DataFrame, root: str) -> DataFrame:
     """Load new uploads, merge budget revisions, validate and republish; return the published cells.
 
     ``base_actuals_path`` is where ``ledger.actuals`` is stored; the published
-    actuals view reads it together with the committed loads.
+    actuals view reads it together with the runs recorded by now.
     """
-    actuals = incremental_actuals_load(spark, actuals_landing, ledger.actuals, os.path.join(root, "actuals"),
-                                       files_per_step=files_per_step)
-    budget = load_budget_revisions(spark, budget_landing, ledger.budget, os.path.join(root, "budget"))
+    store, budget_root = ActualsStore(os.path.join(root, "actuals")), os.path.join(root, "budget")
+    actuals = incremental_actuals_load(spark, actuals_landing, ledger.actuals, store.root)
+    run = store_budget_revisions(budget_landing, ledger.budget, budget_root)
+    budget = spark.read.parquet(os.path.join(budget_path(budget_root), f"run={run}"))
     updated = ledger.replace(actuals=actuals, budget=budget)
     validate_staging_load(spark, updated, os.path.join(root, "validation"))
-    facts = {"fact_actuals": ActualsStore(os.path.join(root, "actuals")).sql_relation(base_actuals_path),
-             "fact_budget": parquet_relation(budget_path(os.path.join(root, "budget")))}
-    return refresh_reporting_views(spark, updated, os.path.join(root, "reports"), facts)
+    published = f"{REPORTING_SCHEMA}.published_runs"
+    facts = {"fact_actuals": store.sql_relation(base_actuals_path, published),
+             "fact_budget": f"(SELECT {', '.join(BUDGET_COLUMNS)} FROM {parquet_relation(budget_path(budget_root))} "
+                            f"WHERE run IN (SELECT run FROM {published})) AS fact_budget"}
+    runs = store.runs(spark).union(spark.createDataFrame([(run,)], "run string"))
+    return refresh_reporting_views(spark, updated, os.path.join(root, "reports"), facts, runs=runs)
 
 
 # Reference SQL for the close: the cells over the loaded actuals and the merged budget.

@@ -39,9 +39,40 @@ def test_month_end_close_rerun_gives_the_same_cells(spark, folder, tmp_path_fact
         return close.month_end_close_run(
             spark, load_ledger(spark, folder), os.path.join(folder, "fact_actuals.parquet"),
             spark.read.parquet(os.path.join(folder, "actuals_landing.parquet")),
-            spark.read.parquet(os.path.join(folder, "budget_landing.parquet")), root, files_per_step=1)
+            spark.read.parquet(os.path.join(folder, "budget_landing.parquet")), root)
 
     first = run().collect()
     assert_same_rows(run().collect(), first)
     published = spark.table("reporting.monthly_budget_vs_actual").collect()
     assert_same_rows(published, first)
+
+
+def test_a_refresh_that_stops_leaves_the_old_publication(spark, folder, tmp_path_factory, monkeypatch):
+    root, schema = str(tmp_path_factory.mktemp("stopped")), "reporting_stopped"
+    facts = {n: parquet_relation(os.path.join(folder, f"{n}.parquet")) for n in ["fact_actuals", "fact_budget"]}
+    ledger = load_ledger(spark, folder)
+    close.refresh_reporting_views(spark, ledger, root, facts, schema=schema)
+    before = {name: spark.table(f"{schema}.{name}").collect() for name in [*VIEW_SQL, "dim_department"]}
+
+    def stop(*args):
+        raise InterruptedError
+
+    fewer = ledger.replace(actuals=ledger.actuals.limit(3), departments=ledger.departments.limit(2))
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(close, "publish_version", stop)
+        close.refresh_reporting_views(spark, fewer, root, facts, schema=schema)
+    for name, rows in before.items():
+        assert_same_rows(spark.table(f"{schema}.{name}").collect(), rows)
+    close.refresh_reporting_views(spark, fewer, root, facts, schema=schema)
+    assert spark.table(f"{schema}.dim_department").count() == 2
+
+
+def test_a_close_without_uploads_publishes_the_stored_facts(spark, folder, tmp_path_factory):
+    ledger = load_ledger(spark, folder)
+    cells = close.month_end_close_run(
+        spark, ledger, os.path.join(folder, "fact_actuals.parquet"),
+        spark.read.parquet(os.path.join(folder, "actuals_landing.parquet")).limit(0),
+        spark.read.parquet(os.path.join(folder, "budget_landing.parquet")).limit(0), str(tmp_path_factory.mktemp("quiet")))
+    assert_same_rows(cells.collect(), jobs.monthly_budget_vs_actual(spark, folder).collect())
+    assert spark.table("reporting.fact_actuals").count() == ledger.actuals.count()
+    assert spark.table("reporting.fact_budget").count() == ledger.budget.count()
