@@ -96,7 +96,7 @@ def standard_rules(m: Mapping[str, Column], text: Column) -> dict[str, Column]:
         "too_short": m["n_words"] < 50,
         "repetitive": 100 * m["n_repeat_words"] > 50 * m["n_words"],
         "symbols": m["n_symbols"] * 5 > m["n_words"],
-        "repeated_lines": 10 * m["n_dup_lines"] > 3 * F.size(F.split(F.coalesce(text, F.lit("")), "\n")),
+        "repeated_lines": 10 * m["n_dup_lines"] > 4 * F.size(F.split(F.coalesce(text, F.lit("")), "\n")),
         "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
     }
 
