@@ -40,26 +40,29 @@ def invalid_drivers(drivers: DataFrame, seasonality: DataFrame, assignment: Data
     return bad_driver.unionByName(bad_season).unionByName(bad_assign)
 
 
-def plan_budget(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame,
-                regions: DataFrame, categories: DataFrame) -> DataFrame:
-    """The monthly budget of every planned department-category pair in every region.
+def planned_pairs(drivers: DataFrame, assignment: DataFrame, categories: DataFrame) -> DataFrame:
+    """The department-category pairs that have drivers, with those drivers and the category's account type."""
+    return (assignment.select("department_id", "category_id", "department_weight", "region_weight_override")
+            .dropDuplicates(["department_id", "category_id"])
+            .join(F.broadcast(drivers.select("category_id", "monthly_base", "annual_growth", "base_year")),
+                  "category_id")
+            .join(F.broadcast(categories.select("category_id", "account_type")), "category_id"))
 
-    amount = base x region weight x department weight x seasonality x
-    (1 + growth x (year - base year)), rounded half up to cents, then floored
-    at 0. A Corporate-style override replaces the region weight when present.
-    ``budget_id`` is left to :func:`assign_surrogate_keys`.
-    """
+
+def months_and_regions(calendar: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every calendar month in every region, numbered from 1; bounded by the calendar span and the region list."""
     months = (calendar.select("month_start_date").distinct()
               .select("month_start_date", F.year("month_start_date").alias("year"),
-                      F.month("month_start_date").alias("month_number")))
-    pairs = (assignment.select("department_id", "category_id", "department_weight", "region_weight_override")
-             .dropDuplicates(["department_id", "category_id"])
-             .join(F.broadcast(drivers.select("category_id", "monthly_base", "annual_growth", "base_year")),
-                   "category_id")
-             .join(F.broadcast(categories.select("category_id", "account_type")), "category_id"))
-    # Months and regions are bounded by the calendar span and the region list; their product is small.
-    grid = F.broadcast(months.crossJoin(F.broadcast(regions.select("region_id", "region_weight"))))
-    plan = pairs.crossJoin(grid).join(
+                      F.month("month_start_date").alias("month_number"))
+              .withColumn("month_index", F.row_number().over(Window.orderBy("month_start_date"))))
+    regions = regions.select("region_id", "region_weight", F.count("*").over(Window.partitionBy()).alias("region_count"),
+                             F.row_number().over(Window.orderBy("region_id")).alias("region_index"))
+    return months.crossJoin(F.broadcast(regions))
+
+
+def priced_plan(pairs: DataFrame, grid: DataFrame, seasonality: DataFrame) -> DataFrame:
+    """``pairs`` in every month and region of ``grid`` with their ``budget_amount``."""
+    plan = pairs.crossJoin(F.broadcast(grid)).join(
         F.broadcast(seasonality.select("category_id", "month_number", "factor")), ["category_id", "month_number"],
         "left")
     # Narrow decimal factors keep the five-way product exact within 38 digits (12 decimals), so the
@@ -69,17 +72,27 @@ def plan_budget(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame,
     growth = (F.lit(1) + F.col("annual_growth") * (F.col("year") - F.col("base_year"))).cast("decimal(8,4)")
     amount = (F.col("monthly_base").cast("decimal(14,2)") * weight * F.col("department_weight").cast("decimal(4,2)")
               * season * growth)
-    rounded = F.round(amount, 2)
-    return plan.select(*PLAN_KEY, "account_type",
-                       F.greatest(rounded, F.lit(0)).cast(MONEY).alias("budget_amount"))
+    return plan.withColumn("budget_amount", F.greatest(F.round(amount, 2), F.lit(0)).cast(MONEY))
+
+
+def plan_budget(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame,
+                regions: DataFrame, categories: DataFrame) -> DataFrame:
+    """The monthly budget of every planned department-category pair in every region.
+
+    amount = base x region weight x department weight x seasonality x
+    (1 + growth x (year - base year)), rounded half up to cents, then floored
+    at 0. A Corporate-style override replaces the region weight when present.
+    """
+    plan = priced_plan(planned_pairs(drivers, assignment, categories), months_and_regions(calendar, regions), seasonality)
+    return plan.select(*PLAN_KEY, "account_type", "budget_amount")
 
 
 def assign_surrogate_keys(df: DataFrame, order_by: list[str], id_col: str, start: int = 1) -> DataFrame:
     """Consecutive ids in ``order_by`` order without moving all rows into one task.
 
-    Rows are numbered within each month (the first order column) by a window
-    partitioned on it, and each month's offset is the running count of the
-    earlier months, computed over the small table of per-month counts.
+    Rows are numbered within each value of the first order column, which must not
+    be NULL, and that value's offset is the running count of the earlier values,
+    computed over the small table of counts.
     """
     first, rest = order_by[0], order_by[1:]
     counts = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
@@ -106,11 +119,65 @@ def plan_expense_budget(calendar: DataFrame, drivers: DataFrame, seasonality: Da
     return plan.filter(F.col("account_type") == "Expense")
 
 
+# Departments numbered together in one task when planned pairs get their numbers.
+DEPARTMENTS_PER_BLOCK = 1000
+
+
 def build_annual_plan(calendar: DataFrame, drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame,
                       regions: DataFrame, categories: DataFrame) -> DataFrame:
-    """The driver-based budget table with budget ids 1, 2, 3... in month, department, category, region order."""
-    plan = plan_budget(calendar, drivers, seasonality, assignment, regions, categories)
-    return assign_surrogate_keys(plan, PLAN_KEY, "budget_id").select(*BUDGET_COLUMNS)
+    """The driver-based budget table with budget ids 1, 2, 3... in month, department, category, region order.
+
+    Every pair has a row in every month and region, so an id follows from the
+    numbers of its month, pair and region; only the pairs are sorted, never the plan.
+    """
+    blocks = planned_pairs(drivers, assignment, categories).withColumn(
+        "block", F.expr(f"department_id div {DEPARTMENTS_PER_BLOCK}"))
+    pairs = assign_surrogate_keys(blocks, ["block", "department_id", "category_id"], "pair_index")
+    pair_count = F.broadcast(blocks.agg(F.count("*").alias("pair_count")))
+    plan = priced_plan(pairs.crossJoin(pair_count), months_and_regions(calendar, regions), seasonality)
+    budget_id = F.expr("((month_index - 1) * pair_count + pair_index - 1) * region_count + region_index")
+    return plan.withColumn("budget_id", budget_id.cast("bigint")).select(*BUDGET_COLUMNS)
+
+
+def calibrate_plan_drivers(actuals: DataFrame, calendar: DataFrame, regions: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Planning drivers that follow the ledger: twelve rows per assigned category.
+
+    A least-squares line through the average month of each calendar year gives
+    the base (its value in the first year, per unit of planned weight) and the
+    linear growth; a month's factor is its share of all actuals, times twelve.
+    Categories whose weight, base or actuals are not above 0 are left out.
+    """
+    years = calendar.select(F.year("date").alias("year")).distinct()
+    first = F.broadcast(years.agg(F.min("year").alias("base_year")))
+    spans = years.crossJoin(first).groupBy("base_year").agg(
+        F.count("*").alias("n"), F.sum(F.expr("year - base_year")).alias("st"),
+        F.sum(F.expr("(year - base_year) * (year - base_year)")).alias("stt"))
+    days = F.broadcast(calendar.select("date").crossJoin(first))
+    month_sums = ", ".join(f"COALESCE(SUM(CASE WHEN month(date) = {m} THEN actual_amount END), 0)" for m in range(1, 13))
+    booked = actuals.select("date", "category_id", "actual_amount").join(days, "date").groupBy("category_id").agg(
+        F.sum("actual_amount").cast("double").alias("total"),
+        F.sum(F.expr("actual_amount * (year(date) - base_year)")).cast("double").alias("weighted"),
+        F.expr(f"array({month_sums})").alias("by_month"))
+    region_sums = F.broadcast(regions.agg(F.sum("region_weight").alias("region_weights"), F.count("*").alias("region_count")))
+    weights = assignment.crossJoin(region_sums).groupBy("category_id").agg(F.sum(F.expr(
+        "department_weight * COALESCE(region_weight_override * region_count, region_weights)")).cast("double").alias("weight"))
+    slope = "CASE WHEN n > 1 THEN (n * weighted - st * total) / 12 / (n * stt - st * st) ELSE 0D END"
+    fitted = (weights.join(booked, "category_id").crossJoin(F.broadcast(spans)).withColumn("slope", F.expr(slope))
+              .withColumn("level", F.expr("(total / 12 - slope * st) / n")).filter("weight > 0 AND level > 0 AND total > 0"))
+    return fitted.select("*", F.posexplode("by_month")).selectExpr(
+        "category_id", "pos + 1 AS month_number", "base_year", "level / weight AS monthly_base", "slope / level AS annual_growth",
+        "12 * CAST(col AS DOUBLE) / total AS factor")
+
+
+def driver_tables(calibrated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Calibrated drivers as the ``plan_driver`` and ``plan_seasonality`` tables that planning reads.
+
+    A value too large for its column becomes NULL, which planning refuses.
+    """
+    drivers = calibrated.filter("month_number = 1").selectExpr(
+        "category_id", "TRY_CAST(monthly_base AS DECIMAL(18,2)) AS monthly_base",
+        "TRY_CAST(annual_growth AS DECIMAL(6,4)) AS annual_growth", "base_year", "CAST(1 AS DECIMAL(6,4)) AS scenario_factor")
+    return drivers, calibrated.selectExpr("category_id", "month_number", "TRY_CAST(factor AS DECIMAL(4,2)) AS factor")
 
 
 def apply_scenario(budget: DataFrame, drivers: DataFrame, floor: float = 0.35) -> DataFrame:
@@ -132,10 +199,9 @@ def day_weights(calendar: DataFrame, weights: DataFrame | None = None) -> DataFr
     """
     days = calendar.select("date", "month_start_date")
     if weights is None:
-        w = days.withColumn("_w", F.lit(1).cast("decimal(38,0)"))
+        w = days.withColumn("_w", F.lit(1).cast("bigint"))
     else:
-        w = days.join(weights.select("date", F.col("weight").cast("decimal(38,0)").alias("_w")), "date", "left") \
-            .withColumn("_w", F.coalesce(F.col("_w"), F.lit(0).cast("decimal(38,0)")))
+        w = days.join(weights.select("date", F.col("weight").cast("bigint").alias("_w")), "date", "left").na.fill(0, ["_w"])
     month = Window.partitionBy("month_start_date")
     upto = month.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (w.withColumn("_cum", F.sum("_w").over(upto)).withColumn("_tot", F.sum("_w").over(month))
@@ -148,19 +214,22 @@ def daily_shares(budget: DataFrame, calendar: DataFrame, keep: list[str],
 
     For c cents, a day whose month has total weight W and cumulative weight
     C (P before it) gets floor(c*C/W) - floor(c*P/W), so the shares add back
-    to c for positive and negative amounts alike; with equal weights day i of
-    N gets floor(c*i/N) - floor(c*(i-1)/N). Only rows dated on a calendar
-    month start are allocated; a month whose weights sum to 0 cannot be and
-    fails the job. The month-day table is bounded by the calendar span and is
-    broadcast, so the expansion runs where the budget rows are, with no shuffle.
+    to c for positive and negative amounts alike. With c = q*W + r that is
+    q*(C - P) + floor(r*C/W) - floor(r*P/W), all in whole numbers. Only rows
+    dated on a calendar month start are allocated; a month whose weights sum
+    to 0 cannot be and fails the job. The month-day table is bounded by the
+    calendar span and is broadcast, so the expansion needs no shuffle.
     """
     starts = calendar.filter(F.col("day_of_month") == 1).select(F.col("date").alias("month_start_date"))
     month_days = F.broadcast(day_weights(calendar, weights).join(starts, "month_start_date", "left_semi"))
-    cents = "CAST(budget_amount * 100 AS DECIMAL(38,0))"
-    return budget.select(*keep, "month_start_date", "budget_amount").join(month_days, "month_start_date").selectExpr(
-        *keep, "date",
-        f"CASE WHEN _tot = 0 THEN raise_error('allocation weights of a month sum to zero') ELSE "
-        f"CAST(floor({cents} * _cum / _tot) - floor({cents} * _prev / _tot) AS DECIMAL(38,0)) END AS cents")
+    # Equal weights stay far below the range of a bigint; given ones may not.
+    number = "BIGINT" if weights is None else "DECIMAL(38,0)"
+    return (budget.select(*keep, "month_start_date", F.expr("CAST(budget_amount * 100 AS BIGINT)").alias("_c"))
+            .join(month_days, "month_start_date")
+            .selectExpr("*", "CASE WHEN _tot = 0 THEN raise_error('allocation weights of a month sum to zero') "
+                             "ELSE pmod(_c, _tot) END AS _r")
+            .selectExpr(*keep, "date", f"(_c - _r) div _tot * (_cum - _prev) + (CAST(_r AS {number}) * _cum) div _tot "
+                                       f"- (CAST(_r AS {number}) * _prev) div _tot AS cents"))
 
 
 def allocate_to_days(budget: DataFrame, calendar: DataFrame, weights: DataFrame | None = None) -> DataFrame:
@@ -168,11 +237,13 @@ def allocate_to_days(budget: DataFrame, calendar: DataFrame, weights: DataFrame
 
     Shares are equal by default or proportional to ``weights`` (``date,
     weight``). Output sums per budget id and day, so an exactly repeated row
-    adds twice.
+    adds twice. Repeats are counted before the expansion and ids placed
+    together, so the days themselves are never shuffled.
     """
-    shares = daily_shares(budget, calendar, ["budget_id"], weights)
+    copies = budget.groupBy("budget_id", "month_start_date", "budget_amount").agg(F.count("*").alias("copies"))
+    shares = daily_shares(copies.repartition("budget_id"), calendar, ["budget_id", "copies"], weights)
     return shares.groupBy("budget_id", "date").agg(
-        F.expr("CAST(SUM(cents) / 100 AS DECIMAL(18,2))").alias("daily_amount"))
+        F.expr("CAST(SUM(CAST(cents AS DECIMAL(20,0)) * copies) / 100 AS DECIMAL(18,2))").alias("daily_amount"))
 
 
 def daily_budget_vs_actual(budget: DataFrame, actuals: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -186,13 +257,13 @@ def daily_budget_vs_actual(budget: DataFrame, actuals: DataFrame, calendar: Data
     nulls = " OR ".join(f"{k} IS NULL" for k in keys)
     shares = daily_shares(budget, calendar, keys[1:])
     in_cal = actuals.join(F.broadcast(calendar.select("date")), "date", "left_semi")
-    a = in_cal.selectExpr(*keys, "CAST(actual_amount AS DECIMAL(38,2)) AS a", "CAST(NULL AS DECIMAL(38,0)) AS c",
+    a = in_cal.selectExpr(*keys, "CAST(actual_amount AS DECIMAL(38,2)) AS a", "CAST(NULL AS BIGINT) AS c",
                           f"CASE WHEN {nulls} THEN 'actual' END AS side")
     b = shares.selectExpr(*keys, "CAST(NULL AS DECIMAL(38,2)) AS a", "cents AS c",
                           f"CASE WHEN {nulls} THEN 'budget' END AS side")
     sums = a.unionByName(b).groupBy(*keys, "side").agg(
         F.expr("CAST(COALESCE(SUM(a), 0) AS DECIMAL(38,2))").alias("daily_actual"),
-        F.expr("CAST(COALESCE(SUM(c), 0) / 100 AS DECIMAL(38,2))").alias("daily_budget"))
+        F.expr("CAST(COALESCE(SUM(CAST(c AS DECIMAL(20,0))), 0) / 100 AS DECIMAL(38,2))").alias("daily_budget"))
     return sums.selectExpr(*keys, "daily_actual", "daily_budget",
                            "CAST(daily_actual - daily_budget AS DECIMAL(38,2)) AS variance_amount")
 
@@ -255,3 +326,24 @@ SELECT COALESCE(x.date, b.date) AS date, COALESCE(x.department_id, b.department_
 FROM x FULL OUTER JOIN b ON x.date = b.date AND x.department_id = b.department_id
   AND x.category_id = b.category_id AND x.region_id = b.region_id AND x.account_type = b.account_type
 """
+
+
+def planned_budget_sql(account_type: str) -> str:
+    """The planned rows of one account type, without ids."""
+    return f"SELECT * EXCLUDE (budget_id) FROM ({BUILD_ANNUAL_PLAN_SQL}) p WHERE account_type = '{account_type}'"
+
+
+CALIBRATE_PLAN_DRIVERS_SQL = """
+WITH years AS (SELECT DISTINCT year(date) AS y FROM dim_date),
+x AS (SELECT f.category_id, f.date, f.actual_amount FROM fact_actuals f WHERE f.date IN (SELECT date FROM dim_date)),
+w AS (SELECT a.category_id, CAST(SUM(a.department_weight * COALESCE(a.region_weight_override, r.region_weight)) AS DOUBLE) AS w
+      FROM plan_assignment a CROSS JOIN dim_region r GROUP BY ALL),
+v AS (SELECT w.category_id, w.w, y - (SELECT MIN(y) FROM years) AS t,
+             CAST(COALESCE((SELECT SUM(actual_amount) FROM x WHERE x.category_id = w.category_id AND year(x.date) = y), 0) AS DOUBLE) / 12 AS v
+      FROM w CROSS JOIN years),
+line AS (SELECT category_id, w, COALESCE(regr_slope(v, t), 0) AS b, AVG(v) - COALESCE(regr_slope(v, t), 0) * AVG(t) AS a, SUM(v) * 12 AS total
+         FROM v GROUP BY ALL)
+SELECT l.category_id, CAST(m AS INTEGER), CAST((SELECT MIN(y) FROM years) AS INTEGER), a / w, b / a,
+       12 * CAST(COALESCE((SELECT SUM(actual_amount) FROM x WHERE x.category_id = l.category_id AND month(x.date) = m), 0) AS DOUBLE) / total
+FROM line l CROSS JOIN range(1, 13) months(m) WHERE w > 0 AND a > 0 AND total > 0
+"""
