@@ -14,4 +14,4 @@ Parquet scan and plans partial aggregation before each shuffle.
 __version__ = "0.1.0"
 
 # Version of the folder layout of stored job state; a change never resumes state written by another.
-STORE_LAYOUT = 3
+STORE_LAYOUT = 4

@@ -10,14 +10,14 @@ repeats its earlier work instead of starting over.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import distribution, measures, planning, quality, ranking, rollups, sampling
-from ledgerscope.operators.reconcile import KEY, month_of_actuals, reconcile_cells
 from ledgerscope.operators.reconcile import monthly_budget_vs_actual as reconcile
-from ledgerscope.plans import close, loads
+from ledgerscope.plans import close, loads, repair, revisions
 from ledgerscope.sources import dimensions
 from ledgerscope.sources import landing as landing_src
 from ledgerscope.sources.csv_files import export_csv, read_csv
@@ -219,27 +219,30 @@ def approx_transaction_amount_quantiles(spark: SparkSession, folder: str) -> Dat
 
 # Dashboard measures
 
+def _sliced(ledger: Ledger, **slicers) -> DataFrame:
+    return measures.sliced_variance_detail(ledger.actuals, ledger.budget, *_dims(ledger), **slicers)
+
+
 def variance_detail(spark: SparkSession, folder: str, regions_in=("Nordhaven", "Metro Core"),
                     years_in=(2024,)) -> DataFrame:
-    """Labelled variance detail sliced to two regions and one year.
+    """Labelled variance detail sliced to two regions and one year."""
+    return _sliced(load_ledger(spark, folder), regions_in=regions_in, years_in=years_in)
+
+
+def sliced_dashboard_cards(spark: SparkSession, folder: str,
+                           regions_in=("Nordhaven", "Westerly Reach", "Harborside", "Metro Core"),
+                           year_months_in=("2025-07", "2025-08", "2025-09", "2025-10", "2025-11", "2025-12")) -> DataFrame:
+    """All headline cards for four regions and the second half of a year."""
+    return measures.dashboard_cards(_sliced(load_ledger(spark, folder), regions_in=regions_in, year_months_in=year_months_in))
+
+
+def monthly_variance_by_department_group(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.monthly_variance_by_department_group(_detail(load_ledger(spark, folder)))
 
-    The slicers are applied to the facts before they are reconciled (a
-    broadcast semi join on region ids and calendar months), so only the
-    sliced rows are shuffled; the inner joins of the detail then give the
-    same rows as slicing the full detail.
-    """
-    m = load_ledger(spark, folder)
-    region_ids = F.broadcast(m.regions.filter(F.col("region_name").isin(list(regions_in))).select("region_id"))
-    months = F.broadcast(m.calendar.filter(F.col("year").isin(list(years_in)))
-                         .select(F.col("date").alias("month_start_date")))
-    cal_rows = m.calendar.join(months, "month_start_date", "left_semi")
-    actual_rows = month_of_actuals(m.actuals.join(region_ids, "region_id", "left_semi")
-                                   .select("date", *KEY[1:], "actual_amount"), cal_rows)
-    budget_rows = (m.budget.join(region_ids, "region_id", "left_semi").join(months, "month_start_date", "left_semi")
-                   .select(*KEY, "budget_amount"))
-    cells = reconcile_cells(actual_rows, budget_rows)
-    return measures.variance_detail(cells, m.calendar, m.departments, m.categories, m.regions,
-                                    regions_in=regions_in, years_in=years_in)
+
+def year_end_forecast(spark: SparkSession, folder: str, year: int = 2025, closed_months: int = 9) -> DataFrame:
+    """Each department's revenue and expense of a year, forecast from its closed months and the remaining budget."""
+    return measures.year_end_forecast(_sliced(load_ledger(spark, folder), years_in=[year]), closed_months)
 
 
 def variance_drilldown(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,6 +356,28 @@ def build_annual_plan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def plan_revenue_budget(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_ledger(spark, folder)
+    return planning.plan_revenue_budget(m.calendar, *_plan_inputs(spark, folder), m.regions, m.categories)
+
+
+def plan_expense_budget(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_ledger(spark, folder)
+    return planning.plan_expense_budget(m.calendar, *_plan_inputs(spark, folder), m.regions, m.categories)
+
+
+def calibrate_plan_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Drivers fitted to the booked actuals, also stored as the tables that planning reads."""
+    m = load_ledger(spark, folder)
+    root = os.path.join(store_dir(spark, "calibrate_plan_drivers", folder), f"run={uuid.uuid4().hex}")
+    planning.calibrate_plan_drivers(m.actuals, m.calendar, m.regions, read_table(spark, folder, "plan_assignment")).write.parquet(
+        os.path.join(root, "calibrated.parquet"))
+    calibrated = spark.read.parquet(os.path.join(root, "calibrated.parquet"))
+    for name, table in zip(["plan_driver", "plan_seasonality"], planning.driver_tables(calibrated)):
+        table.write.parquet(os.path.join(root, f"{name}.parquet"))
+    return calibrated
+
+
 def apply_scenario(spark: SparkSession, folder: str) -> DataFrame:
     return planning.apply_scenario(read_table(spark, folder, "fact_budget"),
                                    read_table(spark, folder, "plan_driver"), 0.35)
@@ -437,12 +462,28 @@ def load_budget_revisions(spark: SparkSession, folder: str) -> DataFrame:
                                        store_dir(spark, "load_budget_revisions", folder))
 
 
+def budget_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.budget_revision_history(spark, read_table(spark, folder, "budget_landing"),
+                                             read_table(spark, folder, "fact_budget"),
+                                             store_dir(spark, "budget_revision_history", folder))
+
+
 def incremental_actuals_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.incremental_actuals_load(spark, read_table(spark, folder, "actuals_landing"),
                                           read_table(spark, folder, "fact_actuals"),
                                           store_dir(spark, "incremental_actuals_load", folder))
 
 
+def reconcile_repaired_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.reconcile_repaired_ledger(spark, load_ledger(spark, folder),
+                                            store_dir(spark, "reconcile_repaired_ledger", folder))
+
+
+def preview_close_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return close.preview_close_changes(load_ledger(spark, folder), read_table(spark, folder, "actuals_landing"),
+                                       read_table(spark, folder, "budget_landing"))
+
+
 def validate_staging_load(spark: SparkSession, folder: str) -> DataFrame:
     return close.validate_staging_load(spark, load_ledger(spark, folder),
                                        store_dir(spark, "validate_staging_load", folder))
@@ -492,6 +533,12 @@ def streaming_monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
                                                store_dir(spark, "streaming_monthly_pnl", folder))
 
 
+def streaming_overspend_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_ledger(spark, folder)
+    return ledger_stream.streaming_overspend_alerts(spark, _actuals_stream(spark, folder), m.budget, m.calendar,
+                                                    store_dir(spark, "streaming_overspend_alerts", folder))
+
+
 def streaming_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     m = load_ledger(spark, folder)
     return ledger_stream.streaming_quality_counts(spark, _actuals_stream(spark, folder), *_dims(m),

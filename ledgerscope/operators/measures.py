@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import EXPENSE, REVENUE, TOTAL, percent, total, zero
-from ledgerscope.operators.reconcile import TOTALS
+from ledgerscope.operators.reconcile import KEY, TOTALS, month_of_actuals, reconcile_cells
 from ledgerscope.operators.rollups import MONTH_LABELS, months_of_cells
 
 DETAIL_COLUMNS = MONTH_LABELS + [
@@ -27,36 +27,60 @@ DETAIL_COLUMNS = MONTH_LABELS + [
 ]
 
 
-def variance_detail(cells: DataFrame, calendar: DataFrame, departments: DataFrame, categories: DataFrame,
-                    regions: DataFrame, departments_in: Sequence[str] | None = None,
-                    categories_in: Sequence[str] | None = None, regions_in: Sequence[str] | None = None,
-                    years_in: Sequence[int] | None = None, months_in: Sequence | None = None) -> DataFrame:
-    """Labelled cells with ``impact``; optional slicers on names and years.
+def sliced_dimensions(calendar: DataFrame, departments: DataFrame, categories: DataFrame, regions: DataFrame,
+                      departments_in: Sequence[str] | None = None, categories_in: Sequence[str] | None = None,
+                      regions_in: Sequence[str] | None = None, years_in: Sequence[int] | None = None,
+                      months_in: Sequence | None = None, year_months_in: Sequence[str] | None = None) -> tuple:
+    """The four dimensions cut down to the members that the slicers keep.
 
     Each slicer keeps rows whose value is in its list; lists combine with OR
     inside one dimension and AND across dimensions; ``None`` keeps all.
+    ``months_in`` lists dates, ``year_months_in`` labels such as '2025-07'.
+    """
+    def keep(df: DataFrame, column: str, values: Sequence | None) -> DataFrame:
+        return df if values is None else df.filter(F.col(column).isin(list(values)))
+
+    months = keep(keep(keep(calendar, "year", years_in), "date", months_in), "year_month", year_months_in)
+    return (months, keep(departments, "department_name", departments_in), keep(categories, "category_name", categories_in),
+            keep(regions, "region_name", regions_in))
+
+
+def variance_detail(cells: DataFrame, calendar: DataFrame, departments: DataFrame, categories: DataFrame,
+                    regions: DataFrame, **slicers) -> DataFrame:
+    """Labelled cells with ``impact``; optional slicers as in :func:`sliced_dimensions`.
+
     Slicers filter the (small) dimension tables before the joins, so the inner
     joins do the filtering.
     """
-    d = departments.select("department_id", "department_name", "department_group")
-    c = categories.select("category_id", "category_name", "category_group")
-    r = regions.select("region_id", "region_name")
-    cal = calendar
-    if departments_in is not None:
-        d = d.filter(F.col("department_name").isin(list(departments_in)))
-    if categories_in is not None:
-        c = c.filter(F.col("category_name").isin(list(categories_in)))
-    if regions_in is not None:
-        r = r.filter(F.col("region_name").isin(list(regions_in)))
-    if years_in is not None:
-        cal = cal.filter(F.col("year").isin(list(years_in)))
-    if months_in is not None:
-        cal = cal.filter(F.col("date").isin(list(months_in)))
-    joined = months_of_cells(cells, cal).join(d, "department_id").join(F.broadcast(c), "category_id").join(
-        F.broadcast(r), "region_id")
+    cal, d, c, r = sliced_dimensions(calendar, departments, categories, regions, **slicers)
+    joined = (months_of_cells(cells, cal)
+              .join(d.select("department_id", "department_name", "department_group"), "department_id")
+              .join(F.broadcast(c.select("category_id", "category_name", "category_group")), "category_id")
+              .join(F.broadcast(r.select("region_id", "region_name")), "region_id"))
     return joined.selectExpr(*DETAIL_COLUMNS[:-1], IMPACT_EXPR)
 
 
+def sliced_variance_detail(actuals: DataFrame, budget: DataFrame, calendar: DataFrame, departments: DataFrame,
+                           categories: DataFrame, regions: DataFrame, **slicers) -> DataFrame:
+    """The variance detail of a slice, reconciling only the fact rows that belong to it.
+
+    Gives the rows of :func:`variance_detail` over all cells with the same slicers, but
+    the slicers reach the facts as semi joins before anything is shuffled.
+    """
+    months, d, c, r = sliced_dimensions(calendar, departments, categories, regions, **slicers)
+    month_starts = F.broadcast(months.select(F.col("date").alias("month_start_date")))
+
+    def in_slice(facts: DataFrame) -> DataFrame:
+        kept = facts.join(F.broadcast(r.select("region_id")), "region_id", "left_semi").join(
+            F.broadcast(c.select("category_id")), "category_id", "left_semi")
+        return kept if slicers.get("departments_in") is None else kept.join(d.select("department_id"), "department_id", "left_semi")
+
+    actual_rows = month_of_actuals(in_slice(actuals.select("date", *KEY[1:], "actual_amount")),
+                                   calendar.join(month_starts, "month_start_date", "left_semi"))
+    budget_rows = in_slice(budget.select(*KEY, "budget_amount")).join(month_starts, "month_start_date", "left_semi")
+    return variance_detail(reconcile_cells(actual_rows, budget_rows), months, d, c, r)
+
+
 # Signed effect on net result: revenue variance as is, expense variance negated, NULL otherwise.
 IMPACT_EXPR = ("CAST(CASE WHEN account_type = 'Revenue' THEN variance_amount"
                " WHEN account_type = 'Expense' THEN -variance_amount END AS DECIMAL(38,2)) AS impact")
@@ -136,6 +160,72 @@ def monthly_variance_trend(detail: DataFrame) -> DataFrame:
     ).withColumn("utilization_pct", percent("actual_total", "budget_total"))
 
 
+def monthly_variance_by_department_group(detail: DataFrame) -> DataFrame:
+    """Revenue, expense and net variance per month and department group."""
+    return revenue_expense_figures(detail, ["month_start_date", "department_group"]).select(
+        "month_start_date", "department_group", "revenue_variance", "expense_variance", "net_variance")
+
+
+def year_end_forecast(detail: DataFrame, closed_months: int) -> DataFrame:
+    """Full-year revenue and expense per department, from one year's detail.
+
+    The budget of the months after ``closed_months`` is expected to be used at the rate
+    seen so far; without any budget so far it is taken as it stands.
+    """
+    closed = F.col("month_number") <= closed_months
+
+    def summed(cond, column: str):
+        return F.coalesce(F.sum(F.when(cond, F.col(column))).cast(TOTAL), zero())
+
+    sums = detail.filter(F.col("account_type").isin(REVENUE, EXPENSE)).groupBy("department_name", "account_type").agg(
+        summed(closed, "total_actual").alias("actual_to_date"), summed(closed, "total_budget").alias("budget_to_date"),
+        summed(~closed, "total_budget").alias("budget_remaining"))
+    rate = ("CASE WHEN budget_to_date = 0 THEN 1D ELSE CAST(actual_to_date AS DOUBLE) / CAST(budget_to_date AS DOUBLE) END")
+    return (sums.withColumn("budget_full_year", (F.col("budget_to_date") + F.col("budget_remaining")).cast(TOTAL))
+            .withColumn("forecast_full_year", F.expr(f"CAST(actual_to_date AS DOUBLE) + CAST(budget_remaining AS DOUBLE) * {rate}"))
+            .withColumn("forecast_utilization_pct", percent("forecast_full_year", "budget_full_year")))
+
+
+def dashboard_cards(detail: DataFrame) -> DataFrame:
+    """All headline cards of the dashboard in one row, from one pass over the detail.
+
+    Grouping sets sum the detail per department, region, category and department-region
+    pair and in total; each card then picks its row by the rules of the measure it shows.
+    Without any detail the sums and counts are 0 and the names NULL.
+    """
+    names = ["department_name", "region_name", "category_name"]
+    sets = {"department": names[:1], "region": names[1:2], "category": names[2:], "pair": names[:2], "company": []}
+    # grouping_id has one bit per name, the first name highest, set when the name is summed over.
+    ids = {label: sum(4 >> i for i, name in enumerate(names) if name not in kept) for label, kept in sets.items()}
+    sums = _variances(detail.groupingSets(list(sets.values()), *names).agg(
+        *_revenue_expense_sums(), F.grouping_id().alias("grouped"), F.sum("impact").cast(TOTAL).alias("impact"),
+        F.coalesce(F.sum(F.when(F.col("impact") < 0, F.col("impact"))).cast(TOTAL), zero()).alias("unfavorable")))
+
+    def of(label: str, value):
+        return F.when(F.col("grouped") == ids[label], value)
+
+    def first(label: str, name, *order):
+        return F.min_by(name, of(label, F.struct(*order, name)))
+
+    figures = ["actual_revenue", "budget_revenue", "actual_expense", "budget_expense"]
+    pair = F.concat_ws(" - ", "department_name", "region_name")
+    size = F.abs("net_variance")
+    cards = sums.agg(
+        *[F.coalesce(F.max(of("company", F.col(c))), zero()).alias(c) for c in [*figures, "unfavorable"]],
+        F.count_if(of("department", F.col("actual_expense") > F.col("budget_expense"))).alias("departments_over_budget"),
+        first("department", F.col("department_name"), size).alias("smallest_variance_department"),
+        first("department", F.col("department_name"), -size).alias("largest_variance_department"),
+        first("region", F.col("region_name"), F.col("net_variance")).alias("worst_region"),
+        first("category", F.col("category_name"), F.col("unfavorable")).alias("largest_driver"),
+        F.min_by(pair, F.when(F.col("impact").isNotNull(), of("pair", F.struct(F.col("impact"), pair)))).alias("worst_department_region"))
+    return _variances(cards).select(
+        *figures, _diff("actual_revenue", "actual_expense").alias("actual_net"),
+        _diff("budget_revenue", "budget_expense").alias("budget_net"), "revenue_variance", "expense_variance", "net_variance",
+        percent(F.col("actual_revenue") + F.col("actual_expense"), F.col("budget_revenue") + F.col("budget_expense")).alias("utilization_pct"),
+        F.col("unfavorable").alias("unfavorable_variance"), "departments_over_budget", "smallest_variance_department",
+        "largest_variance_department", "worst_region", "largest_driver", "worst_department_region")
+
+
 def net_variance_by(detail: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sum of impact per group, ignoring NULL impacts; groups whose impacts are all NULL drop."""
     return (detail.groupBy(*by).agg(F.sum("impact").cast(TOTAL).alias("net_variance"))
@@ -490,3 +580,46 @@ GROUP BY category_name
 SLICED_VARIANCE_DETAIL_BODY = """
 SELECT * FROM detail WHERE region_name IN ('Nordhaven', 'Metro Core') AND year IN (2024)
 """
+
+
+MONTHLY_VARIANCE_BY_DEPARTMENT_GROUP_BODY = """
+SELECT month_start_date, department_group, rv, ev, rv + ev FROM (
+  SELECT month_start_date, department_group,
+         COALESCE(SUM(variance_amount) FILTER (WHERE account_type = 'Revenue'), 0) AS rv,
+         -COALESCE(SUM(variance_amount) FILTER (WHERE account_type = 'Expense'), 0) AS ev
+  FROM detail GROUP BY ALL) g
+"""
+
+YEAR_END_FORECAST_BODY = """
+, s AS (
+  SELECT department_name, account_type, COALESCE(SUM(total_actual) FILTER (WHERE month_number <= 9), 0) AS a,
+         COALESCE(SUM(total_budget) FILTER (WHERE month_number <= 9), 0) AS b,
+         COALESCE(SUM(total_budget) FILTER (WHERE month_number > 9), 0) AS r
+  FROM detail WHERE year = 2025 AND account_type IN ('Revenue', 'Expense') GROUP BY ALL),
+f AS (SELECT *, CASE WHEN b = 0 THEN CAST(a + r AS DOUBLE)
+                     ELSE CAST(a AS DOUBLE) + CAST(r AS DOUBLE) * CAST(a AS DOUBLE) / CAST(b AS DOUBLE) END AS full_year FROM s)
+SELECT department_name, account_type, a, b, r, b + r, full_year,
+       CASE WHEN b + r <> 0 THEN 100 * full_year / CAST(b + r AS DOUBLE) END FROM f
+"""
+
+SLICED_DASHBOARD_CARDS_BODY = """
+, s AS (SELECT * FROM detail WHERE region_name IN ('Nordhaven', 'Westerly Reach', 'Harborside', 'Metro Core')
+        AND year_month BETWEEN '2025-07' AND '2025-12'),
+k AS (SELECT COALESCE(SUM(total_actual) FILTER (WHERE account_type = 'Revenue'), 0) AS ar,
+             COALESCE(SUM(total_budget) FILTER (WHERE account_type = 'Revenue'), 0) AS br,
+             COALESCE(SUM(total_actual) FILTER (WHERE account_type = 'Expense'), 0) AS ae,
+             COALESCE(SUM(total_budget) FILTER (WHERE account_type = 'Expense'), 0) AS be,
+             COALESCE(SUM(impact) FILTER (WHERE impact < 0), 0) AS unfavorable FROM s),
+d AS (SELECT department_name AS name, COALESCE(SUM(impact), 0) AS net,
+             COALESCE(SUM(variance_amount) FILTER (WHERE account_type = 'Expense'), 0) AS over FROM s GROUP BY ALL),
+r AS (SELECT region_name AS name, COALESCE(SUM(impact), 0) AS net FROM s GROUP BY ALL),
+c AS (SELECT category_name AS name, COALESCE(SUM(impact) FILTER (WHERE impact < 0), 0) AS gross FROM s GROUP BY ALL),
+p AS (SELECT department_name || ' - ' || region_name AS name, SUM(impact) AS net FROM s GROUP BY department_name, region_name
+      HAVING SUM(impact) IS NOT NULL)
+SELECT ar, br, ae, be, ar - ae, br - be, ar - br, be - ae, (ar - br) + (be - ae),
+       CASE WHEN br + be <> 0 THEN 100.0 * CAST(ar + ae AS DOUBLE) / CAST(br + be AS DOUBLE) END, unfavorable,
+       (SELECT COUNT(*) FROM d WHERE over > 0), (SELECT name FROM d ORDER BY ABS(net), name LIMIT 1),
+       (SELECT name FROM d ORDER BY ABS(net) DESC, name LIMIT 1), (SELECT name FROM r ORDER BY net, name LIMIT 1),
+       (SELECT name FROM c ORDER BY gross, name LIMIT 1), (SELECT name FROM p ORDER BY net, name LIMIT 1)
+FROM k
+"""

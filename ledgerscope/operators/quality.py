@@ -45,13 +45,13 @@ def actuals_by_account_type(actuals: DataFrame) -> DataFrame:
     return actuals.groupBy("account_type").agg(total("actual_amount").alias("total_actual"))
 
 
-def rows_without_key(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose key is NULL or absent from the dimension."""
-    return facts.join(dimension.select(key), key, "left_anti")
-
-
 def count_without_key(facts: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
-    return rows_without_key(facts.select(key), dimension, key).agg(F.count(F.lit(1)).alias(name))
+    """Number of fact rows whose key is NULL or absent from the dimension.
+
+    Rows are counted per key first, so a key that holds a large part of them is one row in the join.
+    """
+    per_key = facts.groupBy(key).agg(F.count("*").alias("n"))
+    return per_key.join(dimension.select(key), key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias(name))
 
 
 def actuals_without_department(actuals: DataFrame, departments: DataFrame) -> DataFrame:
@@ -59,11 +59,11 @@ def actuals_without_department(actuals: DataFrame, departments: DataFrame) -> Da
 
 
 def actuals_without_category(actuals: DataFrame, categories: DataFrame) -> DataFrame:
-    return count_without_key(actuals, F.broadcast(categories), "category_id", "actual_rows_without_category")
+    return count_without_key(actuals, categories, "category_id", "actual_rows_without_category")
 
 
 def actuals_without_region(actuals: DataFrame, regions: DataFrame) -> DataFrame:
-    return count_without_key(actuals, F.broadcast(regions), "region_id", "actual_rows_without_region")
+    return count_without_key(actuals, regions, "region_id", "actual_rows_without_region")
 
 
 def duplicate_budget_grain(budget: DataFrame) -> DataFrame:
@@ -156,67 +156,70 @@ def reconcile_control_totals(actuals: DataFrame, budget: DataFrame, cells: DataF
     )
 
 
+def _as_rows(counts: DataFrame, names: dict[str, str], name_col: str, count_col: str) -> DataFrame:
+    """One ``name, count`` row per column of a one-row table of counts."""
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias(name_col), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(count_col))
+        for c, name in names.items()])))
+
+
+def detection_counts(actuals: DataFrame, budget: DataFrame, cells: DataFrame) -> DataFrame:
+    """``expected_detection, detected``: the count each defect check reports, in one pass over each table."""
+    grain = budget.groupBy(*BUDGET_GRAIN).agg(F.count("*").alias("n"), F.count_if(F.col("budget_amount") <= 0).alias("nonpositive"))
+    counts = [
+        (grain.agg(F.sum(F.col("n") - 1).alias("extra"), F.sum("nonpositive").alias("nonpositive")),
+         {"extra": "duplicate_budget_grain", "nonpositive": "nonpositive_budgets"}),
+        (actuals.agg(F.count_if(F.col("actual_amount") < 0).alias("negative"), F.count_if(F.col("department_id").isNull()).alias("missing")),
+         {"negative": "negative_actuals", "missing": "missing_department_keys"}),
+        (unbudgeted_actuals(cells).agg(F.count("*").alias("cells")), {"cells": "unbudgeted_actuals"}),
+    ]
+    return reduce(DataFrame.unionByName, [_as_rows(c, names, "expected_detection", "detected") for c, names in counts])
+
+
+# How the issue report names what each check counts: issue, table and unit.
+ISSUES = {
+    "duplicate_budget_grain": ("Duplicate budget rows", "fact_budget", "rows"),
+    "nonpositive_budgets": ("Zero budget amount", "fact_budget", "rows"),
+    "negative_actuals": ("Negative actual amount", "fact_actuals", "rows"),
+    "missing_department_keys": ("Missing department_id in actuals", "fact_actuals", "rows"),
+    "unbudgeted_actuals": ("Actuals with no matching budget combination", "fact_actuals", "cells"),
+}
+
+
 def dq_issue_report(actuals: DataFrame, budget: DataFrame, cells: DataFrame) -> DataFrame:
     """The defect manifest computed from the data: one count per rule, with its unit."""
-    dup = duplicate_budget_grain(budget).agg(
-        F.coalesce(F.sum(F.col("row_count") - 1), F.lit(0)).cast("bigint").alias("rows_affected"))
-    zero_budget = budget.agg(F.count_if(F.col("budget_amount") <= 0).alias("rows_affected"))
-    act = actuals.agg(F.count_if(F.col("actual_amount") < 0).alias("neg"),
-                      F.count_if(F.col("department_id").isNull()).alias("nodept"))
-    unbudgeted = unbudgeted_actuals(cells).agg(F.count(F.lit(1)).alias("rows_affected"))
-
-    def row(df, issue, table, unit, col="rows_affected"):
-        return df.select(F.lit(issue).alias("issue_type"), F.lit(table).alias("table_name"),
-                         F.lit(unit).alias("unit"), F.col(col).cast("bigint").alias("rows_affected"))
-
-    return reduce(DataFrame.unionByName, [
-        row(dup, "Duplicate budget rows", "fact_budget", "rows"),
-        row(zero_budget, "Zero budget amount", "fact_budget", "rows"),
-        row(act, "Negative actual amount", "fact_actuals", "rows", "neg"),
-        row(act, "Missing department_id in actuals", "fact_actuals", "rows", "nodept"),
-        row(unbudgeted, "Actuals with no matching budget combination", "fact_actuals", "cells"),
-    ])
+    def label(part: int):
+        return F.element_at(F.create_map(*[F.lit(x) for check, names in ISSUES.items() for x in (check, names[part])]),
+                            F.col("expected_detection"))
+
+    return detection_counts(actuals, budget, cells).select(
+        label(0).alias("issue_type"), label(1).alias("table_name"), label(2).alias("unit"), F.col("detected").alias("rows_affected"))
 
 
 def validation_checks(actuals: DataFrame, budget: DataFrame, calendar: DataFrame, departments: DataFrame,
                       categories: DataFrame, regions: DataFrame, cells: DataFrame) -> DataFrame:
     """The load's checks, one row each: ``check_name, rows_affected, passed``.
 
-    All checks on actual rows share one scan: the three dimension lookups are
-    left joins against small key sets, counted with conditional aggregates.
+    Besides the scans behind ``cells``, each fact is read once. Actuals are counted per
+    department before departments are joined, so a department with many postings is one row there.
     """
     cal = F.broadcast(calendar.select("date", F.col("day_of_month").alias("_dom")))
-    dep = departments.select("department_id", F.lit(True).alias("_dep"))
     cat = F.broadcast(categories.select("category_id", F.lit(True).alias("_cat")))
     reg = F.broadcast(regions.select("region_id", F.lit(True).alias("_reg")))
-    a = (actuals.select("date", "department_id", "category_id", "region_id", "actual_amount")
-         .join(dep, "department_id", "left").join(cat, "category_id", "left").join(reg, "region_id", "left")
-         .join(cal, "date", "left"))
-    acts = a.agg(
-        F.count_if(F.col("_dep").isNull()).alias("actuals_without_department"),
-        F.count_if(F.col("_cat").isNull()).alias("actuals_without_category"),
-        F.count_if(F.col("_reg").isNull()).alias("actuals_without_region"),
-        F.count_if(F.col("actual_amount") < 0).alias("negative_actuals"),
-        F.count_if(F.col("_dom").isNull()).alias("actuals_outside_calendar"),
-    )
-    b = budget.select(F.col("month_start_date").alias("date"), "budget_amount").join(cal, "date", "left").agg(
-        F.count_if(F.col("budget_amount") <= 0).alias("nonpositive_budgets"),
-        F.count_if(F.col("_dom").isNull() | (F.col("_dom") != 1)).alias("budget_not_calendar_month"),
-    )
-    dups = duplicate_budget_grain(budget).agg(F.count(F.lit(1)).alias("duplicate_budget_grain"))
-    unb = unbudgeted_actuals(cells).agg(F.count(F.lit(1)).alias("unbudgeted_cells"))
-
-    def rows(df, names):
-        return [df.select(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("rows_affected"))
-                for n in names]
-
-    out = reduce(DataFrame.unionByName,
-                 rows(acts, ["actuals_without_department", "actuals_without_category", "actuals_without_region"])
-                 + rows(dups, ["duplicate_budget_grain"])
-                 + rows(b, ["nonpositive_budgets"])
-                 + rows(acts, ["negative_actuals", "actuals_outside_calendar"])
-                 + rows(b, ["budget_not_calendar_month"])
-                 + rows(unb, ["unbudgeted_cells"]))
+    rules = {"actuals_without_category": "_cat IS NULL", "actuals_without_region": "_reg IS NULL",
+             "negative_actuals": "actual_amount < 0", "actuals_outside_calendar": "_dom IS NULL"}
+    per_department = (actuals.select("date", "department_id", "category_id", "region_id", "actual_amount")
+                      .join(cat, "category_id", "left").join(reg, "region_id", "left").join(cal, "date", "left")
+                      .groupBy("department_id").agg(F.count("*").alias("n"), *[F.expr(f"count_if({r})").alias(c) for c, r in rules.items()]))
+    acts = per_department.join(departments.select("department_id", F.lit(True).alias("_dep")), "department_id", "left").agg(
+        F.sum(F.when(F.col("_dep").isNull(), F.col("n"))).alias("actuals_without_department"), *[F.sum(c).alias(c) for c in rules])
+    grain = budget.groupBy(*BUDGET_GRAIN).agg(F.count("*").alias("n"), F.count_if(F.col("budget_amount") <= 0).alias("nonpositive"))
+    plans = grain.withColumnRenamed("month_start_date", "date").join(cal, "date", "left").agg(
+        F.count_if(F.col("n") > 1).alias("duplicate_budget_grain"), F.sum("nonpositive").alias("nonpositive_budgets"),
+        F.sum(F.when(F.col("_dom").isNull() | (F.col("_dom") != 1), F.col("n"))).alias("budget_not_calendar_month"))
+    unbudgeted = unbudgeted_actuals(cells).agg(F.count("*").alias("unbudgeted_cells"))
+    out = reduce(DataFrame.unionByName, [_as_rows(df, {c: c for c in df.columns}, "check_name", "rows_affected")
+                                         for df in (acts, plans, unbudgeted)])
     return out.withColumn("passed", F.col("rows_affected") == 0)
 
 
@@ -342,22 +345,6 @@ SELECT check_name, rows_affected, rows_affected = 0 AS passed FROM (
 """
 
 
-def detection_counts(actuals: DataFrame, budget: DataFrame, cells: DataFrame) -> DataFrame:
-    """``expected_detection, detected``: the count each defect check reports on the given tables."""
-    dup = duplicate_budget_grain(budget).agg(
-        F.coalesce(F.sum(F.col("row_count") - 1), F.lit(0)).cast("bigint").alias("n"))
-    parts = [
-        dup.select(F.lit("duplicate_budget_grain").alias("expected_detection"), F.col("n").alias("detected")),
-        budget.agg(F.count_if(F.col("budget_amount") <= 0).alias("n")).select(
-            F.lit("nonpositive_budgets"), F.col("n")),
-        actuals.agg(F.count_if(F.col("actual_amount") < 0).alias("n")).select(F.lit("negative_actuals"), F.col("n")),
-        actuals.agg(F.count_if(F.col("department_id").isNull()).alias("n")).select(
-            F.lit("missing_department_keys"), F.col("n")),
-        unbudgeted_actuals(cells).agg(F.count(F.lit(1)).alias("n")).select(F.lit("unbudgeted_actuals"), F.col("n")),
-    ]
-    return reduce(DataFrame.unionByName, [p.toDF("expected_detection", "detected") for p in parts])
-
-
 def seeded_defect_detection(manifest: DataFrame, clean: DataFrame, dirty: DataFrame) -> DataFrame:
     """Seeded rows beside what each check finds before and after seeding, and whether it fired.
 

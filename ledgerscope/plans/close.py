@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.quality import validation_checks
-from ledgerscope.operators.reconcile import monthly_budget_vs_actual
-from ledgerscope.operators.rollups import VIEW_SQL
+from ledgerscope.operators.reconcile import MONTHLY_BUDGET_VS_ACTUAL_SQL, monthly_budget_vs_actual
+from ledgerscope.operators.rollups import MONTHLY_PNL_SQL, VIEW_SQL, monthly_pnl
 from ledgerscope.plans.loads import (
+    INCREMENTAL_ACTUALS_LOAD_SQL,
+    LOAD_BUDGET_REVISIONS_SQL,
     ActualsStore,
+    accepted_revisions,
     budget_path,
     incremental_actuals_load,
+    new_actuals,
     parquet_relation,
     store_budget_revisions,
 )
@@ -76,6 +80,28 @@ def refresh_reporting_views(spark: SparkSession, ledger: Ledger, root: str, fact
     return spark.read.parquet(os.path.join(root, "monthly_budget_vs_actual", f"version={version}"))
 
 
+def preview_close_changes(ledger: Ledger, actuals_landing: DataFrame, budget_landing: DataFrame) -> DataFrame:
+    """What the waiting uploads would change in each month's profit and loss; nothing is stored.
+
+    The report adds up over fact rows, so the change is the report over the new
+    transactions, the revised budget lines and the lines they replace, counted negatively.
+    """
+    def pnl(actuals: DataFrame, budget: DataFrame) -> DataFrame:
+        return monthly_pnl(monthly_budget_vs_actual(actuals, budget, ledger.calendar), ledger.calendar)
+
+    revised = accepted_revisions(budget_landing)
+    replaced = ledger.budget.join(revised.select("budget_id"), "budget_id", "left_semi").withColumn("budget_amount", -F.col("budget_amount"))
+    changes = pnl(new_actuals(actuals_landing, ledger.actuals)[0], revised.unionByName(replaced.select(revised.columns)))
+    figures = ["actual_revenue", "actual_expense", "budget_revenue", "budget_expense"]
+    before = pnl(ledger.actuals, ledger.budget).selectExpr("month_start_date", "net_result_variance AS net_variance_before")
+    change = changes.select("month_start_date", *[F.col(c).alias(f"{c}_change") for c in figures],
+                            F.col("net_result_variance").alias("net_variance_change"))
+    both = before.join(change, "month_start_date", "full").na.fill(0)
+    return both.select("month_start_date", *[f"{c}_change" for c in figures], "net_variance_before",
+                       F.expr("CAST(net_variance_before + net_variance_change AS DECIMAL(38,2)) AS net_variance_after"),
+                       "net_variance_change")
+
+
 def month_end_close_run(spark: SparkSession, ledger: Ledger, base_actuals_path: str, actuals_landing: DataFrame,
                         budget_landing: DataFrame, root: str) -> DataFrame:
     """Load new uploads, merge budget revisions, validate and republish; return the published cells.
@@ -100,9 +126,6 @@ def month_end_close_run(spark: SparkSession, ledger: Ledger, base_actuals_path:
 # Reference SQL for the close: the cells over the loaded actuals and the merged budget.
 
 def _close_sql() -> str:
-    from ledgerscope.operators.reconcile import MONTHLY_BUDGET_VS_ACTUAL_SQL
-    from ledgerscope.plans.loads import INCREMENTAL_ACTUALS_LOAD_SQL, LOAD_BUDGET_REVISIONS_SQL
-
     cells = (MONTHLY_BUDGET_VS_ACTUAL_SQL.replace("FROM fact_actuals f", "FROM closed_actuals f")
              .replace("FROM fact_budget GROUP BY ALL", "FROM closed_budget GROUP BY ALL"))
     return (f"WITH closed_actuals AS ({INCREMENTAL_ACTUALS_LOAD_SQL}), "
@@ -110,3 +133,21 @@ def _close_sql() -> str:
 
 
 MONTH_END_CLOSE_RUN_SQL = _close_sql()
+
+
+def _pnl_after(actuals: str, budget: str) -> str:
+    cells = (MONTHLY_BUDGET_VS_ACTUAL_SQL.replace("FROM fact_actuals f", f"FROM {actuals} f")
+             .replace("FROM fact_budget GROUP BY ALL", f"FROM {budget} GROUP BY ALL"))
+    return f"WITH cells AS ({cells}) {MONTHLY_PNL_SQL}"
+
+
+# Reference SQL for the preview: the whole report before and after, subtracted.
+PREVIEW_CLOSE_CHANGES_SQL = f"""
+WITH closed_actuals AS ({INCREMENTAL_ACTUALS_LOAD_SQL}), closed_budget AS ({LOAD_BUDGET_REVISIONS_SQL}),
+o AS ({_pnl_after("fact_actuals", "fact_budget")}), n AS ({_pnl_after("closed_actuals", "closed_budget")})
+SELECT month_start_date, COALESCE(n.actual_revenue, 0) - COALESCE(o.actual_revenue, 0),
+       COALESCE(n.actual_expense, 0) - COALESCE(o.actual_expense, 0), COALESCE(n.budget_revenue, 0) - COALESCE(o.budget_revenue, 0),
+       COALESCE(n.budget_expense, 0) - COALESCE(o.budget_expense, 0), COALESCE(o.net_result_variance, 0),
+       COALESCE(n.net_result_variance, 0), COALESCE(n.net_result_variance, 0) - COALESCE(o.net_result_variance, 0)
+FROM o FULL JOIN n USING (month_start_date)
+"""

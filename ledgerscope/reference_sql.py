@@ -15,8 +15,9 @@ from ledgerscope.operators import ranking as t
 from ledgerscope.operators import rollups as v
 from ledgerscope.operators import sampling as s
 from ledgerscope.operators.reconcile import MONTHLY_BUDGET_VS_ACTUAL_SQL, over_cells
-from ledgerscope.plans import close, loads
+from ledgerscope.plans import close, loads, repair, revisions
 from ledgerscope.sources import landing
+from ledgerscope.streaming import ledger_stream
 
 
 def _over_view(view: str, body: str) -> str:
@@ -104,5 +105,15 @@ REFERENCE_SQL = {
     "load_actuals_upload": loads.LOAD_ACTUALS_UPLOAD_SQL,
     "incremental_actuals_load": loads.INCREMENTAL_ACTUALS_LOAD_SQL,
     "load_budget_revisions": loads.LOAD_BUDGET_REVISIONS_SQL,
+    "sliced_dashboard_cards": _detail(m.SLICED_DASHBOARD_CARDS_BODY),
+    "monthly_variance_by_department_group": _detail(m.MONTHLY_VARIANCE_BY_DEPARTMENT_GROUP_BODY),
+    "year_end_forecast": _detail(m.YEAR_END_FORECAST_BODY),
+    "plan_revenue_budget": p.planned_budget_sql("Revenue"),
+    "plan_expense_budget": p.planned_budget_sql("Expense"),
+    "calibrate_plan_drivers": p.CALIBRATE_PLAN_DRIVERS_SQL,
+    "budget_revision_history": revisions.BUDGET_REVISION_HISTORY_SQL,
+    "reconcile_repaired_ledger": repair.RECONCILE_REPAIRED_LEDGER_SQL,
+    "preview_close_changes": close.PREVIEW_CLOSE_CHANGES_SQL,
+    "streaming_overspend_alerts": ledger_stream.OVERSPEND_ALERTS_SQL,
     "month_end_close_run": close.MONTH_END_CLOSE_RUN_SQL,
 }

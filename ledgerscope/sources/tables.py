@@ -24,10 +24,10 @@ MODEL_SCHEMAS = {
                    "region_id bigint, account_type string, budget_amount decimal(18,2)",
     "fact_actuals": "actual_id bigint, date date, department_id bigint, category_id bigint, region_id bigint, "
                     "account_type string, actual_amount decimal(18,2)",
-    "actuals_landing": "source_file string, line_number bigint, loaded_at timestamp, actual_id string, "
+    "actuals_landing": "source_file string, line_number bigint, loaded_at timestamp_ntz, actual_id string, "
                        "date string, department_id string, category_id string, region_id string, "
                        "account_type string, actual_amount string",
-    "budget_landing": "source_file string, line_number bigint, loaded_at timestamp, budget_id string, "
+    "budget_landing": "source_file string, line_number bigint, loaded_at timestamp_ntz, budget_id string, "
                       "month_start_date string, department_id string, category_id string, region_id string, "
                       "account_type string, budget_amount string",
     "plan_driver": "category_id bigint, monthly_base decimal(18,2), annual_growth decimal(6,4), base_year int, "
