@@ -8,9 +8,7 @@ broadcast into the joins that apply a defect.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import MONEY
@@ -41,15 +39,37 @@ def sample_exact(df: DataFrame, n: int, id_col: str, seed: int) -> DataFrame:
             .select(id_col, F.row_number().over(w).cast("int").alias("sample_rank")))
 
 
+def sample_for_seeds(df: DataFrame, sizes: dict[int, int], id_col: str) -> dict[int, list[Row]]:
+    """What :func:`sample_exact` chooses for each seed in ``sizes``, all from one pass over the table.
+
+    Each entry is (id, sample_rank, copies), copies being the rows that have the id.
+    A task passes on its own best ids only, and the driver receives just the samples.
+    """
+    best = Window.partitionBy("seed").orderBy("hash", "id")
+    hashed = df.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").select(
+        "id", F.explode(F.array(*map(F.lit, sizes))).alias("seed")).withColumn("hash", F.md5(F.concat_ws(":", "seed", "id")))
+    ranked = hashed.withColumn("sample_rank", F.dense_rank().over(best)).filter(F.col("sample_rank") <= max(sizes.values()))
+    found = ranked.groupBy("seed", "id", "sample_rank").agg(F.count("*").alias("copies")).collect()
+    return {seed: [r for r in found if r.seed == seed and r.sample_rank <= n] for seed, n in sizes.items()}
+
+
+def _stated(df: DataFrame, id_col: str, sample: list[Row]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(r.id, r.sample_rank) for r in sample], f"{id_col} bigint, sample_rank int")
+
+
+def duplicate_rows(df: DataFrame, chosen: DataFrame, id_col: str) -> DataFrame:
+    """Every row as stored plus one more copy of each row whose id is in ``chosen``."""
+    return df.unionByName(df.join(F.broadcast(chosen.select(id_col)), id_col, "left_semi"))
+
+
 def inject_duplicates(df: DataFrame, n: int, id_col: str, seed: int) -> DataFrame:
-    """Every row as stored plus one more copy of each row whose id was chosen."""
-    chosen = F.broadcast(sample_exact(df, n, id_col, seed).select(id_col))
-    return df.unionByName(df.join(chosen, id_col, "left_semi"))
+    """:func:`duplicate_rows` for n sampled ids."""
+    return duplicate_rows(df, sample_exact(df, n, id_col, seed), id_col)
 
 
-def inject_value_defects(df: DataFrame, column: str, kind: str, n: int, id_col: str, seed: int) -> DataFrame:
-    """Corrupt the rows of n chosen ids: kind 'zero' or 'negate' an amount, or 'null' a key."""
-    chosen = F.broadcast(sample_exact(df, n, id_col, seed).select(id_col, F.lit(True).alias("_hit")))
+def corrupt_values(df: DataFrame, chosen: DataFrame, column: str, kind: str, id_col: str) -> DataFrame:
+    """Corrupt the rows whose id is in ``chosen``: kind 'zero' or 'negate' an amount, or 'null' a key."""
+    hits = F.broadcast(chosen.select(id_col, F.lit(True).alias("_hit")))
     c = F.col(column)
     if kind == "zero":
         new = F.lit(0).cast(df.schema[column].dataType)
@@ -59,21 +79,25 @@ def inject_value_defects(df: DataFrame, column: str, kind: str, n: int, id_col:
         new = F.lit(None).cast(df.schema[column].dataType)
     else:
         raise ValueError(f"unknown defect kind {kind!r}")
-    out = df.join(chosen, id_col, "left").withColumn(column, F.when(F.col("_hit"), new).otherwise(c))
+    out = df.join(hits, id_col, "left").withColumn(column, F.when(F.col("_hit"), new).otherwise(c))
     return out.select(*df.columns)
 
 
-def inject_unbudgeted(actuals: DataFrame, n: int, seed: int, date: str, department_id: int, category_id: int,
-                      account_type: str = "Revenue", factor: str = "1.5") -> DataFrame:
-    """Append copies of n chosen transactions moved onto an unbudgeted key combination, with new ids.
+def inject_value_defects(df: DataFrame, column: str, kind: str, n: int, id_col: str, seed: int) -> DataFrame:
+    """:func:`corrupt_values` for n sampled ids."""
+    return corrupt_values(df, sample_exact(df, n, id_col, seed), column, kind, id_col)
+
+
+def add_unbudgeted(actuals: DataFrame, chosen: DataFrame, date: str, department_id: int, category_id: int,
+                   account_type: str = "Revenue", factor: str = "1.5") -> DataFrame:
+    """Append copies of the chosen transactions moved onto an unbudgeted key combination, with new ids.
 
     New ids continue after the largest stored id in sample order; the amount
     is ``factor`` x the absolute amount, rounded half up to cents; the region
     is kept.
     """
-    chosen = F.broadcast(sample_exact(actuals, n, "actual_id", seed))
     top = actuals.agg(F.max("actual_id").alias("_max"))
-    copies = (actuals.join(chosen, "actual_id").dropDuplicates(["actual_id"]).crossJoin(F.broadcast(top))
+    copies = (actuals.join(F.broadcast(chosen), "actual_id").dropDuplicates(["actual_id"]).crossJoin(F.broadcast(top))
               .select(
                   (F.col("_max") + F.col("sample_rank")).cast("bigint").alias("actual_id"),
                   F.lit(date).cast("date").alias("date"),
@@ -87,6 +111,11 @@ def inject_unbudgeted(actuals: DataFrame, n: int, seed: int, date: str, departme
     return actuals.unionByName(copies)
 
 
+def inject_unbudgeted(actuals: DataFrame, n: int, seed: int, **key) -> DataFrame:
+    """:func:`add_unbudgeted` for n sampled transactions."""
+    return add_unbudgeted(actuals, sample_exact(actuals, n, "actual_id", seed), **key)
+
+
 # The defects seeded by seed_quality_defects: issue, table, the check that finds it, rows, seed.
 SEEDED_DEFECTS = [
     ("duplicate_budget_rows", "fact_budget", "duplicate_budget_grain", 12, 42),
@@ -104,40 +133,29 @@ def seed_quality_defects(budget: DataFrame, actuals: DataFrame, unbudgeted_key:
     Defects are applied in order, so a later one can hit a row touched by an
     earlier one: duplicated budget rows, zeroed budgets, negated actuals,
     NULL departments and unbudgeted transactions (counts and seeds in
-    SEEDED_DEFECTS). The manifest counts the rows each defect actually
-    touched in the data. Returns ``(dirty_budget, dirty_actuals, manifest)``.
+    SEEDED_DEFECTS). No defect changes which ids exist, so all samples come from
+    one pass over each original table. The manifest counts the rows each defect
+    touches. Returns ``(dirty_budget, dirty_actuals, manifest)``.
     """
     key = {"date": "2025-12-31", "department_id": 1, "category_id": 1001, "account_type": "Revenue"}
     key.update(unbudgeted_key or {})
-    (_, _, _, n_dup, s_dup), (_, _, _, n_zero, s_zero), (_, _, _, n_neg, s_neg), (_, _, _, n_null, s_null), \
-        (_, _, _, n_unb, s_unb) = SEEDED_DEFECTS
-    b1 = inject_duplicates(budget, n_dup, "budget_id", s_dup)
-    b2 = inject_value_defects(b1, "budget_amount", "zero", n_zero, "budget_id", s_zero)
-    a1 = inject_value_defects(actuals, "actual_amount", "negate", n_neg, "actual_id", s_neg)
-    a2 = inject_value_defects(a1, "department_id", "null", n_null, "actual_id", s_null)
-    a3 = inject_unbudgeted(a2, n_unb, s_unb, **key)
-
-    def touched(df: DataFrame, id_col: str, n: int, seed: int) -> DataFrame:
-        chosen = F.broadcast(sample_exact(df, n, id_col, seed).select(id_col))
-        return df.join(chosen, id_col, "left_semi").agg(F.count(F.lit(1)).alias("rows_affected"))
-
-    counts = [
-        touched(budget, "budget_id", n_dup, s_dup),
-        touched(b1, "budget_id", n_zero, s_zero),
-        touched(actuals, "actual_id", n_neg, s_neg),
-        touched(a1, "actual_id", n_null, s_null),
-        sample_exact(a2, n_unb, "actual_id", s_unb).agg(F.count(F.lit(1)).alias("rows_affected")),
-    ]
-    manifest = union_all([
-        c.select(F.lit(issue).alias("issue_type"), F.lit(table).alias("table_name"),
-                 F.lit(check).alias("expected_detection"), F.col("rows_affected").cast("bigint"))
-        for c, (issue, table, check, _, _) in zip(counts, SEEDED_DEFECTS)
-    ])
-    return b2, a3, manifest
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    seeds = {table: {seed: n for _, t, _, n, seed in SEEDED_DEFECTS if t == table} for table in ("fact_budget", "fact_actuals")}
+    doubled, zeroed = sample_for_seeds(budget, seeds["fact_budget"], "budget_id").values()
+    negated, nulled, moved = sample_for_seeds(actuals, seeds["fact_actuals"], "actual_id").values()
+
+    dirty_budget = duplicate_rows(budget, _stated(budget, "budget_id", doubled), "budget_id")
+    dirty_budget = corrupt_values(dirty_budget, _stated(budget, "budget_id", zeroed), "budget_amount", "zero", "budget_id")
+    dirty_actuals = corrupt_values(actuals, _stated(actuals, "actual_id", negated), "actual_amount", "negate", "actual_id")
+    dirty_actuals = corrupt_values(dirty_actuals, _stated(actuals, "actual_id", nulled), "department_id", "null", "actual_id")
+    dirty_actuals = add_unbudgeted(dirty_actuals, _stated(actuals, "actual_id", moved), **key)
+
+    twice = {r.id for r in doubled}
+    touched = [sum(r.copies for r in doubled), sum(r.copies * (1 + (r.id in twice)) for r in zeroed),
+               sum(r.copies for r in negated), sum(r.copies for r in nulled), len(moved)]
+    manifest = budget.sparkSession.createDataFrame(
+        [(issue, table, check, rows) for (issue, table, check, _, _), rows in zip(SEEDED_DEFECTS, touched)],
+        "issue_type string, table_name string, expected_detection string, rows_affected bigint")
+    return dirty_budget, dirty_actuals, manifest
 
 
 # Reference SQL for the sampling rule and the seeded defects, over the fact tables.

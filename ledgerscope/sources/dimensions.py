@@ -1,4 +1,4 @@
-"""Building the calendar and supplying standard dimension tables.
+"""Building the calendar.
 
 The calendar is generated on the executors from a one-row span with
 ``sequence``; its size is the number of days in the span, so joins may
@@ -7,8 +7,6 @@ broadcast it.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,37 +30,3 @@ def calendar_for_budget(budget: DataFrame) -> DataFrame:
         F.make_date(F.year(F.min("month_start_date")), F.lit(1), F.lit(1)).alias("s"),
         F.make_date(F.year(F.max("month_start_date")), F.lit(12), F.lit(31)).alias("e"))
     return calendar_of_span(span)
-
-
-# Standard dimension members for a small company ledger: departments with their groups,
-# categories with account type and group, regions with their planning weight.
-DEPARTMENTS = [
-    (1, "Sales", "Commercial"), (2, "Marketing", "Commercial"), (3, "Operations", "Operations"),
-    (4, "Finance", "Corporate"), (5, "HR", "Corporate"), (6, "IT", "Corporate"),
-    (7, "Customer Support", "Operations"),
-]
-CATEGORIES = [
-    (101, "Product Revenue", "Revenue", "Revenue"), (102, "Service Revenue", "Revenue", "Revenue"),
-    (103, "Subscription Revenue", "Revenue", "Revenue"), (201, "Salary", "Expense", "People Cost"),
-    (202, "Software", "Expense", "Technology"), (203, "Rent", "Expense", "Facilities"),
-    (204, "Marketing Spend", "Expense", "Growth"), (205, "Travel", "Expense", "Operations"),
-    (206, "Utilities", "Expense", "Facilities"), (207, "Training", "Expense", "People Cost"),
-    (208, "Consulting", "Expense", "Professional Services"),
-]
-REGIONS = [
-    (1, "North", Decimal("1.20")), (2, "South", Decimal("1.05")), (3, "East", Decimal("0.90")),
-    (4, "West", Decimal("1.15")), (5, "Central", Decimal("0.80")),
-]
-
-_DIMENSIONS = {
-    "dim_department": (DEPARTMENTS, "department_id bigint, department_name string, department_group string"),
-    "dim_category": (CATEGORIES, "category_id bigint, category_name string, account_type string, "
-                                 "category_group string"),
-    "dim_region": (REGIONS, "region_id bigint, region_name string, region_weight decimal(4,2)"),
-}
-
-
-def default_dimensions(spark: SparkSession, name: str) -> DataFrame:
-    """The standard ``dim_department``, ``dim_category`` or ``dim_region`` table; callers may pass their own."""
-    rows, schema = _DIMENSIONS[name]
-    return spark.createDataFrame(rows, schema)

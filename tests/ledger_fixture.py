@@ -1,12 +1,12 @@
 """A small hand-built ledger covering the reconciliation edge cases.
 
-The amounts are made up for the tests; the dimensions are the standard ones.
+Amounts, departments, categories and regions are made up for the tests.
 """
 
 import datetime as dt
 from decimal import Decimal as D
 
-from ledgerscope.sources.dimensions import build_calendar, default_dimensions
+from ledgerscope.sources.dimensions import build_calendar
 from ledgerscope.sources.tables import Ledger
 
 BUDGET_SCHEMA = ("budget_id bigint, month_start_date date, department_id bigint, category_id bigint, "
@@ -15,6 +15,14 @@ ACTUAL_SCHEMA = ("actual_id bigint, date date, department_id bigint, category_id
                  "account_type string, actual_amount decimal(18,2)")
 
 
+DEPARTMENTS = [(1, "Harbor", "Trade"), (2, "Signage", "Trade"), (3, "Workshop", "Yard"), (4, "Ledgers", "Office"),
+               (5, "Crew Desk", "Office"), (6, "Radio Room", "Office")]
+CATEGORIES = [(101, "Berth Fees", "Revenue", "Fees"), (103, "Season Passes", "Revenue", "Fees"), (201, "Wages", "Expense", "Crew"),
+              (202, "Radios", "Expense", "Gear"), (204, "Posters", "Expense", "Outreach"), (205, "Fuel", "Expense", "Gear"),
+              (208, "Surveyors", "Expense", "Advice")]
+REGIONS = [(1, "Inner Bay", D("1.10")), (2, "Outer Bay", D("0.90")), (3, "East Pier", D("1.00")), (4, "West Pier", D("1.00"))]
+
+
 def d(s):
     return dt.date.fromisoformat(s)
 
@@ -57,7 +65,7 @@ def edge_ledger(spark, budget=BUDGET, actuals=ACTUALS) -> Ledger:
         actuals=spark.createDataFrame(actuals, ACTUAL_SCHEMA),
         budget=spark.createDataFrame(budget, BUDGET_SCHEMA),
         calendar=calendar(spark),
-        departments=default_dimensions(spark, "dim_department"),
-        categories=default_dimensions(spark, "dim_category"),
-        regions=default_dimensions(spark, "dim_region"),
+        departments=spark.createDataFrame(DEPARTMENTS, "department_id bigint, department_name string, department_group string"),
+        categories=spark.createDataFrame(CATEGORIES, "category_id bigint, category_name string, account_type string, category_group string"),
+        regions=spark.createDataFrame(REGIONS, "region_id bigint, region_name string, region_weight decimal(4,2)"),
     )

@@ -79,3 +79,13 @@ def test_every_seeded_defect_is_detected(spark):
     rows = jobs.seeded_defect_detection(spark, os.path.join(data_root(), "sf0.001")).collect()
     assert len(rows) == 5
     assert all(r.fired for r in rows), rows
+
+
+def test_one_pass_samples_equal_single_samples(spark):
+    ids = [(i % 40,) for i in range(100)] + [(None,), (7,)]
+    df = spark.createDataFrame(ids, "actual_id bigint")
+    found = sampling.sample_for_seeds(df, {1: 5, 2: 12, 3: 60}, "actual_id")
+    for seed, n in {1: 5, 2: 12, 3: 60}.items():
+        single = {(r.actual_id, r.sample_rank) for r in sampling.sample_exact(df, n, "actual_id", seed).collect()}
+        assert {(r.id, r.sample_rank) for r in found[seed]} == single and len(single) == min(n, 40)
+        assert all(r.copies == ids.count((r.id,)) for r in found[seed])
