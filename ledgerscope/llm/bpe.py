@@ -106,21 +106,34 @@ class BpeCodec:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
-            definition = spark.sparkContext.broadcast(f.read())
+            text = f.read()
+        definition, spec = spark.sparkContext.broadcast(text), json.loads(text)
+        #: One more than the largest id.
+        self.size = 1 + max(*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"]))
 
         @F.pandas_udf("binary")
         def encode(texts: pd.Series) -> pd.Series:
             return pd.Series([_encoder(definition.value).encode(t) for t in texts], dtype=object)
 
+        @F.pandas_udf("binary")
+        def encode_short(texts: pd.Series) -> pd.Series:
+            return pd.Series([np.frombuffer(_encoder(definition.value).encode(t), "<u4").astype("<u2").tobytes() for t in texts], dtype=object)
+
         @F.pandas_udf("string")
         def decode(ids: pd.Series) -> pd.Series:
             return pd.Series([_encoder(definition.value).decode(i) for i in ids], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._encode_short, self._decode = encode, encode_short, decode
 
     def encode(self, text: Column) -> Column:
         """Ids of a text as binary, four bytes each, little-endian; NULL and empty texts have none."""
         return self._encode(text)
 
+    def encode_short(self, text: Column) -> Column:
+        """As ``encode``, with two bytes for each id."""
+        if self.size > 1 << 16:
+            raise ValueError(f"{self.size} ids do not fit in two bytes")
+        return self._encode_short(text)
+
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)

@@ -58,12 +58,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as UTF-8 byte ids in training order; one row per sequence written.
+    """Write the token ids of all documents in training order; one row per sequence written.
 
-    No UTF-8 text holds the bytes 255 and 254, which end documents and pad.
+    The two ids behind the vocabulary, which no text has, end documents and pad.
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", F.col("text").cast("binary").alias("ids"))
-    return training_order.write_in_training_order(docs, new_folder(spark, "training-order"), length=2048, width=1, end_id=255, pad_id=254)
+    codec = bpe.BpeCodec(spark, word_bpe_file())
+    encode, width = (codec.encode_short, 2) if codec.size + 2 <= 1 << 16 else (codec.encode, 4)
+    docs = stored(read_table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids")), "token-ids")
+    return training_order.write_in_training_order(docs, new_folder(spark, "training-order"), length=2048, width=width, end_id=codec.size, pad_id=codec.size + 1)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

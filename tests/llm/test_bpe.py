@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -7,7 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerscope.llm import queries
 from ledgerscope.llm.bpe import BpeCodec, ForcedBoundaryEncoder
+from ledgerscope.llm.training_order import read_in_training_order
 from tests.llm.rows import documents, texts
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -48,3 +51,14 @@ def test_columns_round_trip(spark, both):
         expected = both[1].encode(made[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == expected
         assert r.decoded == both[1].decode(expected, skip_special_tokens=False)
+
+
+def test_training_sequences_hold_the_token_ids_of_all_documents(spark, both, workdir, monkeypatch):
+    made = texts()
+    documents(spark, made).write.parquet(f"{workdir}/documents.parquet")
+    monkeypatch.setattr(queries, "new_folder", lambda *_: f"{workdir}/order")
+    index = queries.training_sequences(spark, workdir).collect()
+    ids = Counter(i for s in read_in_training_order(f"{workdir}/order") for i in s.tolist())
+    size = both[1].get_vocab_size()
+    assert ids.pop(size) == len(made) and ids.pop(size + 1, 0) == 2048 * len(index) - sum(r.n_ids for r in index)
+    assert ids == Counter(i for t in made for i in both[1].encode(t or "", add_special_tokens=False).ids)
