@@ -49,27 +49,21 @@ def duplicate_lines(text: Column) -> Column:
 def _repeats(words: Column) -> Column:
     """Words covered by three-word windows that occur more than once.
 
-    Each window becomes one number: its hash in the high bits, its position in as
-    many low bits as the text needs. Sorting brings equal windows together.
+    Sorting windows by their 64-bit hash, then position, brings equal ones together.
     """
-    low = F.ceil(F.log2(F.size(words) + F.lit(1.0))).cast("int")
-
     def window(word: Column, i: Column) -> Column:
-        hashed = F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
-        return F.call_function("shiftleft", F.call_function("shiftright", hashed, low), low).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
 
     def repeated(windows: Column) -> Column:
-        high = lambda x: F.call_function("shiftright", x, low)
-        same = lambda x, other: F.coalesce(high(x) == high(other), F.lit(False))
+        same = lambda x, other: F.coalesce(x["hash"] == other["hash"], F.lit(False))
         return F.filter(windows, lambda x, k: same(x, F.get(windows, k - 1)) | same(x, F.get(windows, k + 1)))
 
     def covered(at: Column) -> Column:
-        steps = F.transform(at, lambda p, k: F.least(F.lit(3).cast("long"), F.coalesce(p - F.get(at, k - 1), F.lit(3).cast("long"))))
+        steps = F.transform(at, lambda p, k: F.least(F.lit(3), F.coalesce(p - F.get(at, k - 1), F.lit(3))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + step)
 
     windows = F.sort_array(F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), window))
-    position = lambda x: x - F.call_function("shiftleft", F.call_function("shiftright", x, low), low)
-    return _let(windows, lambda w: _let(F.sort_array(F.transform(repeated(w), position)), covered))
+    return _let(windows, lambda w: _let(F.sort_array(F.transform(repeated(w), lambda x: x["at"])), covered))
 
 
 def repeated_words(text: Column) -> Column:

@@ -27,6 +27,12 @@ def test_measures_match_plain_python(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_long_texts_have_no_chance_repeats(spark):
+    # The hashes of these two windows agree in their 46 high bits.
+    made = " ".join(["w511237 x y", *(f"a{i}" for i in range(140_000)), "w16423545 x y"])
+    assert [r.n_repeat_words for r in quality.assess(documents(spark, [made, f"{made} x y a0"])).collect()] == [0, 6]
+
+
 def test_the_stage_keeps_what_the_assessment_keeps(spark):
     prose = " ".join(f"word{i} follows" for i in range(60))
     docs = documents(spark, [*texts(), prose])
