@@ -240,14 +240,21 @@ def _repeated_before() -> Column:
     return F.col("settled") | (F.min("rank").over(Window.partitionBy("digit", "alone", "content")) < F.col("rank"))
 
 
-def _may_share_windows() -> Column:
-    """Whether a stretch with other content may hold some of a stretch's windows."""
-    def differ(*by: str) -> Column:
-        group = Window.partitionBy("digit", "alone", *by)
-        return F.min("content").over(group) != F.max("content").over(group)
+def _may_share_windows(rows: DataFrame) -> DataFrame:
+    """The stretches some of whose windows a stretch with other content may hold.
 
-    tied = F.max("tied").over(Window.partitionBy("digit", "alone"))
-    return (tied & differ()) | ((F.col("left") != 0) & differ("left")) | ((F.col("right") != 0) & differ("right"))
+    Contents are compared by their extremes, which are aggregated before the shuffle and
+    joined back: no task has to hold all stretches with a common digit.
+    """
+    def differ(name: str, *by: str) -> DataFrame:
+        groups = rows.groupBy("digit", *by).agg(F.min("content").alias("low"), F.max("content").alias("high"), F.max("tied").alias("any_tied"))
+        several = groups.filter("low != high").filter(" AND ".join(f"{side} != 0" for side in by) or "any_tied")
+        return several.select("digit", *by, F.lit(True).alias(name))
+
+    joined = rows.join(differ("as_tied"), "digit", "left")
+    for side in ("left", "right"):
+        joined = joined.join(differ(f"as_{side}", side), ["digit", side], "left")
+    return joined.filter("as_tied OR as_left OR as_right")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -281,12 +288,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     copies = stored(_copies(rows, length), "repeats-copies")
     shared = _per_partition(_first_pass(rows, length, _per_partition(copies, "repeats-copies")), "repeats-digit")
     second = _pass(rows, shared, ["at", "digit"], stretches, ", left long, right long, tied boolean")
-    second = second.withColumn("repeated", _repeated_before()).withColumn("mixed", _may_share_windows())
-    second = stored(second.filter("repeated OR mixed").select("at", "start", "count", "repeated"), "repeats-stretch")
-    mixed = _per_partition(second.filter("NOT repeated").drop("repeated"), "repeats-mixed")
+    second = second.withColumn("repeated", _repeated_before()).drop("rank", "settled", "alone")
+    second = stored(second, "repeats-stretch")
+    mixed = _per_partition(_may_share_windows(second.filter("NOT repeated")).select("at", "start", "count"), "repeats-mixed")
     third = _pass(rows, mixed, ["at", "start", "count"], windows).withColumn("repeated", _repeated_before())
     third = third.filter("repeated").select("at", "start", "count")
-    removed = _per_partition(second.filter("repeated").drop("repeated").union(third).union(copies), "repeats-removed")
+    removed = _per_partition(second.filter("repeated").select("at", "start", "count").union(third).union(copies), "repeats-removed")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = _own_rows(removed, ["at", "start", "count"])

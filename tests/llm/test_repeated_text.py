@@ -39,6 +39,14 @@ def test_cuts_what_brute_force_cuts(spark, length, made):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out} == plain(made, length)
 
 
+def test_stretches_with_a_common_digit_do_not_meet_in_one_task(spark):
+    made = [(i, 7, i, 5 if i < 2 else 100 + i, 0, False) for i in range(2000)] + [(2000, 8, 1, 0, 0, True), (2001, 8, 2, 0, 0, False), (2002, 9, 1, 0, 0, True)]
+    rows = spark.createDataFrame(made, "at long, digit long, content long, left long, right long, tied boolean")
+    found = repeated_text._may_share_windows(rows)
+    assert sorted(r["at"] for r in found.collect()) == [0, 1, 2000, 2001]
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repeated_text.remove_repeats(stored(documents(spark, []), "test")).count() == 0
 
