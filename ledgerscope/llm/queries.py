@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import bpe, exact_dedup, mixing, private_data, quality, repeated_text, simhash, training_order, warc
+from ledgerscope.llm import bpe, exact_dedup, mixing, private_data, quality, repeated_text, scoring, simhash, training_order, warc
 from ledgerscope.llm.tables import new_folder, read_table, stored
 
 INDEX_BUCKETS = 64
@@ -79,3 +79,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages that earlier documents hold."""
     kept = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
     return stored(kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")), "repeated-passages")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by word counts and by an attention model; a seventh of them is kept from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return scoring.score_texts(read_table(spark, folder, "documents"), held_out, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
