@@ -15,14 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators import distribution, measures, planning, quality, ranking, rollups, sampling
+from ledgerscope.operators import attribution, distribution, measures, overruns, planning, postings, quality, ranking, rollups, sampling
 from ledgerscope.operators.reconcile import monthly_budget_vs_actual as reconcile
-from ledgerscope.plans import close, loads, repair, revisions
+from ledgerscope.plans import activity, close, loads, repair, revisions
 from ledgerscope.sources import dimensions
 from ledgerscope.sources import landing as landing_src
 from ledgerscope.sources.csv_files import export_csv, read_csv
-from ledgerscope.sources.tables import Ledger, load_ledger, read_table
-from ledgerscope.sources.workspace import store_dir
+from ledgerscope.sources.tables import BUDGET_COLUMNS, Ledger, load_ledger, read_table
+from ledgerscope.sources.workspace import checkpointed, store_dir
 from ledgerscope.streaming import ledger_stream
 
 
@@ -337,6 +337,49 @@ def department_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return measures.department_category_matrix(_detail(m), _names(m.categories, "category_name"))
 
 
+# Attribution, overruns and lasting changes
+
+def cells_behind_most_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.cells_behind_most_variance(_detail(load_ledger(spark, folder)), 80)
+
+
+def volume_price_mix_effects(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_ledger(spark, folder)
+    return attribution.volume_price_mix_effects(m.actuals, m.categories, 2024, 2025)
+
+
+def department_results_after_shared_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.department_results_after_shared_costs(_detail(load_ledger(spark, folder)))
+
+
+def longest_overrun_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return overruns.longest_overrun_streaks(_detail(load_ledger(spark, folder)))
+
+
+def overruns_occurring_together(spark: SparkSession, folder: str) -> DataFrame:
+    return overruns.overruns_occurring_together(_detail(load_ledger(spark, folder)))
+
+
+def spending_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_ledger(spark, folder)
+    return overruns.spending_level_shifts(m.actuals, m.calendar, m.categories)
+
+
+def active_account_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_ledger(spark, folder)
+    return activity.active_account_pairs(spark, m.actuals, m.calendar, store_dir(spark, "active_account_pairs", folder))
+
+
+# Postings that belong together
+
+def suspected_double_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return postings.suspected_double_postings(read_table(spark, folder, "fact_actuals"), 3)
+
+
+def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    return postings.match_refunds(read_table(spark, folder, "fact_actuals"))
+
+
 # Planning and scenarios
 
 def _plan_inputs(spark: SparkSession, folder: str) -> tuple:
@@ -378,6 +421,19 @@ def calibrate_plan_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return calibrated
 
 
+def plan_next_year_from_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's plan from the booked actuals; the same plan in cents is stored as a budget table."""
+    m, assignment = load_ledger(spark, folder), read_table(spark, folder, "plan_assignment")
+    drivers = checkpointed(planning.calibrate_plan_drivers(m.actuals, m.calendar, m.regions, assignment))
+    plan = planning.plan_next_year_from_actuals(drivers, m.calendar, m.regions, assignment, m.categories)
+    root = os.path.join(store_dir(spark, "plan_next_year_from_actuals", folder), f"run={uuid.uuid4().hex}")
+    plan.write.parquet(os.path.join(root, "plan"))
+    plan = spark.read.parquet(os.path.join(root, "plan"))
+    in_cents = plan.withColumn("budget_amount", F.round(F.col("planned_amount").cast("decimal(28,10)"), 2).cast("decimal(18,2)"))
+    planning.assign_surrogate_keys(in_cents, planning.PLAN_KEY, "budget_id").select(*BUDGET_COLUMNS).write.parquet(os.path.join(root, "fact_budget"))
+    return plan
+
+
 def apply_scenario(spark: SparkSession, folder: str) -> DataFrame:
     return planning.apply_scenario(read_table(spark, folder, "fact_budget"),
                                    read_table(spark, folder, "plan_driver"), 0.35)
@@ -468,6 +524,14 @@ def budget_revision_history(spark: SparkSession, folder: str) -> DataFrame:
                                              store_dir(spark, "budget_revision_history", folder))
 
 
+def uploads_vs_budget_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.uploads_vs_budget_in_force(*(read_table(spark, folder, n) for n in ["actuals_landing", "budget_landing", "fact_actuals", "fact_budget"]))
+
+
+def resent_upload_history(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.resent_upload_history(read_table(spark, folder, "upload_delivery"))
+
+
 def incremental_actuals_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.incremental_actuals_load(spark, read_table(spark, folder, "actuals_landing"),
                                           read_table(spark, folder, "fact_actuals"),
@@ -539,6 +603,12 @@ def streaming_overspend_alerts(spark: SparkSession, folder: str) -> DataFrame:
                                                     store_dir(spark, "streaming_overspend_alerts", folder))
 
 
+def streaming_missing_postings(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_ledger(spark, folder)
+    return ledger_stream.streaming_missing_postings(spark, _actuals_stream(spark, folder), m.budget, m.calendar,
+                                                    store_dir(spark, "streaming_missing_postings", folder))
+
+
 def streaming_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     m = load_ledger(spark, folder)
     return ledger_stream.streaming_quality_counts(spark, _actuals_stream(spark, folder), *_dims(m),

@@ -23,11 +23,14 @@ class DriverError(ValueError):
     """Planning drivers with NULL or negative values."""
 
 
-def invalid_drivers(drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Driver rows that must not enter a plan: a NULL or negative value in a used column."""
+def invalid_drivers(drivers: DataFrame, seasonality: DataFrame, assignment: DataFrame, shrinking: bool = False) -> DataFrame:
+    """Driver rows that must not enter a plan: a NULL or negative value in a used column.
+
+    ``shrinking`` allows negative growth, as calibrated drivers of declining categories have it.
+    """
     bad_driver = drivers.filter(
         F.col("category_id").isNull() | F.col("monthly_base").isNull() | (F.col("monthly_base") < 0)
-        | F.col("annual_growth").isNull() | (F.col("annual_growth") < 0) | F.col("base_year").isNull()
+        | F.col("annual_growth").isNull() | (F.lit(not shrinking) & (F.col("annual_growth") < 0)) | F.col("base_year").isNull()
     ).select(F.lit("plan_driver").alias("table_name"), F.col("category_id").alias("category_id"))
     bad_season = seasonality.filter(
         F.col("category_id").isNull() | F.col("month_number").isNull() | F.col("factor").isNull()
@@ -180,6 +183,21 @@ def driver_tables(calibrated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return drivers, calibrated.selectExpr("category_id", "month_number", "TRY_CAST(factor AS DECIMAL(4,2)) AS factor")
 
 
+def plan_next_year_from_actuals(calibrated: DataFrame, calendar: DataFrame, regions: DataFrame, assignment: DataFrame, categories: DataFrame) -> DataFrame:
+    """The year after the calendar's last, planned from calibrated drivers and not rounded.
+
+    Growth may be negative; amounts end at 0. Each assigned department and category has a
+    row per month and region if the category has drivers.
+    """
+    weights = (F.broadcast(regions.select("region_id", F.col("region_weight").alias("weight"))))
+    pairs = assignment.dropDuplicates(["department_id", "category_id"]).join(F.broadcast(categories.select("category_id", "account_type")), "category_id")
+    planned = F.broadcast(calendar.agg((F.max("year") + 1).alias("year")))
+    monthly = F.broadcast(calibrated.crossJoin(planned).selectExpr(
+        "category_id", "make_date(year, month_number, 1) AS month_start_date", "monthly_base * factor * (1 + annual_growth * (year - base_year)) AS amount"))
+    amount = "greatest(amount * CAST(COALESCE(region_weight_override, weight) AS DOUBLE) * CAST(department_weight AS DOUBLE), 0D)"
+    return pairs.join(monthly, "category_id").crossJoin(weights).select(*PLAN_KEY, "account_type", F.expr(amount).alias("planned_amount"))
+
+
 def apply_scenario(budget: DataFrame, drivers: DataFrame, floor: float = 0.35) -> DataFrame:
     """Each budget row scaled by its category's scenario factor, floored; factor 1 without a driver row."""
     f = F.broadcast(drivers.select("category_id", F.col("scenario_factor").alias("_f")))
@@ -347,3 +365,10 @@ SELECT l.category_id, CAST(m AS INTEGER), CAST((SELECT MIN(y) FROM years) AS INT
        12 * CAST(COALESCE((SELECT SUM(actual_amount) FROM x WHERE x.category_id = l.category_id AND month(x.date) = m), 0) AS DOUBLE) / total
 FROM line l CROSS JOIN range(1, 13) months(m) WHERE w > 0 AND a > 0 AND total > 0
 """
+
+PLAN_NEXT_YEAR_SQL = f"""
+WITH k(category_id, m, base_year, base, growth, factor) AS ({CALIBRATE_PLAN_DRIVERS_SQL}), y AS (SELECT MAX(year) + 1 AS y FROM dim_date)
+SELECT make_date(y, k.m, 1), a.department_id, a.category_id, r.region_id, c.account_type,
+       greatest(0, k.base * CAST(COALESCE(a.region_weight_override, r.region_weight) AS DOUBLE) * CAST(a.department_weight AS DOUBLE) * k.factor * (1 + k.growth * (y - k.base_year)))
+FROM (SELECT DISTINCT ON (department_id, category_id) * FROM plan_assignment) a JOIN k USING (category_id) JOIN dim_category c USING (category_id) CROSS JOIN dim_region r CROSS JOIN y
+"""

@@ -8,6 +8,7 @@ only assembles them into complete statements.
 
 from __future__ import annotations
 
+from ledgerscope.operators import attribution, overruns, postings
 from ledgerscope.operators import measures as m
 from ledgerscope.operators import planning as p
 from ledgerscope.operators import quality as q
@@ -111,9 +112,20 @@ REFERENCE_SQL = {
     "plan_revenue_budget": p.planned_budget_sql("Revenue"),
     "plan_expense_budget": p.planned_budget_sql("Expense"),
     "calibrate_plan_drivers": p.CALIBRATE_PLAN_DRIVERS_SQL,
+    "plan_next_year_from_actuals": p.PLAN_NEXT_YEAR_SQL,
     "budget_revision_history": revisions.BUDGET_REVISION_HISTORY_SQL,
     "reconcile_repaired_ledger": repair.RECONCILE_REPAIRED_LEDGER_SQL,
     "preview_close_changes": close.PREVIEW_CLOSE_CHANGES_SQL,
     "streaming_overspend_alerts": ledger_stream.OVERSPEND_ALERTS_SQL,
+    "streaming_missing_postings": ledger_stream.MISSING_POSTINGS_SQL,
+    "suspected_double_postings": postings.SUSPECTED_DOUBLE_POSTINGS_SQL,
+    "match_refunds": postings.MATCH_REFUNDS_SQL,
+    "uploads_vs_budget_in_force": revisions.UPLOADS_VS_BUDGET_IN_FORCE_SQL,
+    "resent_upload_history": revisions.RESENT_UPLOAD_HISTORY_SQL,
+    "longest_overrun_streaks": _detail(overruns.LONGEST_OVERRUN_STREAKS_BODY),
+    "spending_level_shifts": overruns.SPENDING_LEVEL_SHIFTS_SQL,
+    "cells_behind_most_variance": _detail(attribution.CELLS_BEHIND_MOST_VARIANCE_BODY),
+    "volume_price_mix_effects": attribution.VOLUME_PRICE_MIX_EFFECTS_SQL,
+    "department_results_after_shared_costs": _detail(attribution.DEPARTMENT_RESULTS_AFTER_SHARED_COSTS_BODY),
     "month_end_close_run": close.MONTH_END_CLOSE_RUN_SQL,
 }

@@ -30,6 +30,9 @@ MODEL_SCHEMAS = {
     "budget_landing": "source_file string, line_number bigint, loaded_at timestamp_ntz, budget_id string, "
                       "month_start_date string, department_id string, category_id string, region_id string, "
                       "account_type string, budget_amount string",
+    "upload_delivery": "source_file string, loaded_at timestamp_ntz, line_number bigint, actual_id string, "
+                       "date string, department_id string, category_id string, region_id string, "
+                       "account_type string, actual_amount string",
     "plan_driver": "category_id bigint, monthly_base decimal(18,2), annual_growth decimal(6,4), base_year int, "
                    "scenario_factor decimal(6,4)",
     "plan_seasonality": "category_id bigint, month_number int, factor decimal(4,2)",

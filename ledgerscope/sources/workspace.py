@@ -40,6 +40,12 @@ def store_dir(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_dir(spark), "ledgerscope", f"layout{STORE_LAYOUT}", job, digest)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, where the loss of an executor doesn't reach it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored Parquet table, or an empty one with ``schema`` when nothing was written yet."""
     try:
