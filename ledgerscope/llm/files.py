@@ -29,3 +29,9 @@ class OutputFile:
     def publish(self) -> None:
         self.stream.close()
         self.files.move(self.partial, self.path)
+
+
+def discard(uri: str) -> None:
+    """Delete a folder that the calling job has made for rows it no longer needs."""
+    files, path = locate(uri)
+    files.delete_dir(path)

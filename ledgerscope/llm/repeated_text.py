@@ -30,17 +30,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.files import locate
-from ledgerscope.llm.tables import new_folder, stored
+from ledgerscope.llm.files import discard, locate
+from ledgerscope.llm.tables import join_groups, new_folder, stored
 
 #: Bytes of the runs whose smallest hash is a window's first digit, at most.
 RUN = 20
 #: Bytes hashed at once; longer texts are worked on piece by piece.
-PIECE = 1 << 20
+PIECE = 1 << 18
 #: Documents a task holds at once.
 DOCS_AT_ONCE = 1000
 #: Rows a task gathers before it passes them on.
-ROWS_AT_ONCE = 1 << 18
+ROWS_AT_ONCE = 1 << 16
 #: Low bits of ``monotonically_increasing_id`` that count the rows of a partition.
 ROW_BITS = 33
 BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -155,8 +155,8 @@ def _join(parts: list[np.ndarray], kind: type = np.int64) -> np.ndarray:
 def _copies(docs: DataFrame, length: int) -> DataFrame:
     """(at, start, count) of whole texts that an earlier document has too; no pass needs to look at them."""
     texts = docs.select("at", "rank", F.octet_length("data").alias("n"), F.sha2("data", 256).alias("digest")).filter(F.col("n") >= length)
-    first = texts.groupBy("digest").agg(F.min("rank").alias("first"))
-    return texts.join(first, "digest").filter("rank > first").select("at", F.lit(0).cast("long").alias("start"), (F.col("n") - length + 1).cast("long").alias("count"))
+    first = texts.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    return join_groups(texts, stored(first, "repeats-copied"), "digest", "copies").filter("rank > first").select("at", F.lit(0).cast("long").alias("start"), (F.col("n") - length + 1).cast("long").alias("count"))
 
 
 def _first_pass(docs: DataFrame, length: int, copies: str) -> DataFrame:
@@ -190,7 +190,7 @@ def _sides(part: Pieces, runs: np.ndarray, digit: np.ndarray, start: np.ndarray,
     """What surrounds the run that gave a stretch its digit: the content of half a window's other bytes on either side.
 
     A window covers one of the two sides at least. A side that no window of the stretch
-    covers is 0. ``tied`` stretches hold several runs with that hash, so no one place.
+    covers is 0. 32 bits do, as a chance match only means that a stretch is looked at. ``tied`` stretches hold several runs with that hash, so no one place.
     """
     run = min(RUN, length)
     side, width = -(-(length - run) // 2), count + length - run
@@ -201,7 +201,8 @@ def _sides(part: Pieces, runs: np.ndarray, digit: np.ndarray, start: np.ndarray,
     left, right = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
     left[before] = part.hashes(place[before] - side, place[before])
     right[behind] = part.hashes(place[behind] + run, place[behind] + run + side)
-    return {"left": left, "right": right, "tied": np.add.reduceat(same.astype(np.int64), begins) > 1}
+    short = lambda side: (side >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return {"left": short(left), "right": short(right), "tied": np.add.reduceat(same.astype(np.int64), begins) > 1}
 
 
 def _pass(docs: DataFrame, folder: str, columns: list[str], rows_of: Callable, more: str = "") -> DataFrame:
@@ -285,15 +286,25 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             start = np.arange(count)
             yield {"digit": first, "content": part.hashes(start, start + length), "start": start + begin, "count": np.ones(count, np.int64)}
 
+    def kept(found: DataFrame, job: str) -> tuple[DataFrame, str]:
+        folder = new_folder(docs.sparkSession, job)
+        found.write.parquet(folder)
+        return docs.sparkSession.read.schema(found.schema).parquet(folder), folder
+
     copies = stored(_copies(rows, length), "repeats-copies")
-    shared = _per_partition(_first_pass(rows, length, _per_partition(copies, "repeats-copies")), "repeats-digit")
-    second = _pass(rows, shared, ["at", "digit"], stretches, ", left long, right long, tied boolean")
-    second = second.withColumn("repeated", _repeated_before()).drop("rank", "settled", "alone")
-    second = stored(second, "repeats-stretch")
-    mixed = _per_partition(_may_share_windows(second.filter("NOT repeated")).select("at", "start", "count"), "repeats-mixed")
-    third = _pass(rows, mixed, ["at", "start", "count"], windows).withColumn("repeated", _repeated_before())
-    third = third.filter("repeated").select("at", "start", "count")
-    removed = _per_partition(second.filter("repeated").select("at", "start", "count").union(third).union(copies), "repeats-removed")
+    known = _per_partition(copies, "repeats-copies")
+    shared = _per_partition(_first_pass(rows, length, known), "repeats-digit")
+    second = _pass(rows, shared, ["at", "digit"], stretches, ", left int, right int, tied boolean")
+    second, second_folder = kept(second.withColumn("repeated", _repeated_before()).drop("rank", "settled", "alone"), "repeats-stretch")
+    places = ["at", "start", "count"]
+    settled = stored(second.filter("repeated").select(places), "repeats-settled")
+    mixed = _per_partition(_may_share_windows(second.filter("NOT repeated")).select(places), "repeats-mixed")
+    # The last pass writes most; what only the earlier ones needed makes room for it.
+    for folder in (known, shared, second_folder):
+        discard(folder)
+    third = _pass(rows, mixed, places, windows).withColumn("repeated", _repeated_before())
+    removed = _per_partition(settled.union(third.filter("repeated").select(places)).union(copies), "repeats-removed")
+    discard(mixed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = _own_rows(removed, ["at", "start", "count"])

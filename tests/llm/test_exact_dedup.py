@@ -1,6 +1,7 @@
 import hashlib
 import string
 
+from ledgerscope.llm import tables
 from ledgerscope.llm.exact_dedup import DigestIndex, deduplicate
 from tests.llm.rows import documents, texts
 
@@ -40,3 +41,18 @@ def test_index_side_of_the_join_is_not_shuffled(spark, workdir):
 
 def test_an_empty_table_gives_no_rows(spark, workdir):
     assert deduplicate(documents(spark, []), DigestIndex(spark, f"{workdir}/index", 4)).count() == 0
+
+
+def test_an_index_keeps_its_bucket_count(spark, workdir):
+    docs = documents(spark, [f"text {i}" for i in range(60)])
+    deduplicate(docs, DigestIndex(spark, f"{workdir}/index", 4)).collect()
+    reopened = DigestIndex(spark, f"{workdir}/index", 8)
+    later = docs.withColumn("doc_id", docs.doc_id + 100)
+    assert all(r.keep_id < 100 and not r.kept for r in deduplicate(later, reopened).collect()) and reopened.rows().count() == 60
+
+
+def test_large_groups_are_joined_without_meeting_in_a_task(spark, workdir, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_HOT_GROUPS", 10)
+    made = ["same"] * 50 + [f"text {i // 2}" for i in range(50)]
+    out = {r.doc_id: (r.keep_id, r.group_size) for r in deduplicate(documents(spark, made), DigestIndex(spark, f"{workdir}/index", 4)).collect()}
+    assert out == {i: (49, 50) if i < 50 else (i | 1, 2) for i in range(100)}
