@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import struct
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-#: Words, and fragments of words that were cut, whose ids a worker keeps; it starts anew beyond that.
-CACHE_WORDS = 600_000
+#: Stretches between spaces, words, and fragments of words that were cut, of each of which a worker keeps
+#: the ids of so many; it starts anew beyond that.
+CACHE_WORDS = 400_000
+#: What the encoder does by itself; a definition that asks for something else is refused.
+NORMALIZER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]}
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -33,11 +38,28 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in kept else chr(next(others)) for b in range(256)]
 
 
+class Kept(dict):
+    """Remembers what a function gives for each key, up to ``CACHE_WORDS`` keys."""
+
+    def __init__(self, work: Callable[[str], bytes]):
+        super().__init__()
+        self.work = work
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[key] = ids = self.work(key)
+        return ids
+
+
 class ForcedBoundaryEncoder:
     """Encodes as the ``tokenizers`` library does with the same definition, for word-ending byte-level BPE."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
+        splits = [p["pattern"].get("Regex") for p in spec["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"]
+        if spec["normalizer"] != NORMALIZER or splits != [SPLIT]:
+            raise ValueError("the tokenizer normalizes or splits text in a way that this encoder doesn't know")
         self.suffix = spec["model"]["end_of_word_suffix"]
         self.letters = byte_letters()
         vocab = spec["model"]["vocab"]
@@ -50,15 +72,9 @@ class ForcedBoundaryEncoder:
         self.names = np.array(Tokenizer.from_str(definition).get_vocab_size() * [""], object)
         for name, i in [*vocab.items(), *self.special.items()]:
             self.names[i] = name
-        self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[str, bool], bytes] = {}
-
-    def fragment(self, letters: str, last: bool) -> bytes:
-        if (ids := self.fragments.get((letters, last))) is None:
-            if len(self.fragments) >= CACHE_WORDS:
-                self.fragments = {}
-            ids = self.fragments[letters, last] = self.merge(letters, last)
-        return ids
+        # No word reaches across a space.
+        self.words, self.fragments = Kept(self.word), Kept(lambda key: self.merge(*key))
+        self.stretches = Kept(lambda text: b"".join(map(self.words.__getitem__, PRETOKEN.findall(text))))
 
     def merge(self, letters: str, last: bool) -> bytes:
         ids = [t.id for t in (self.final if last else self.inner).tokenize(letters)]
@@ -67,29 +83,23 @@ class ForcedBoundaryEncoder:
     def word(self, word: str) -> bytes:
         letters = "".join([self.letters[b] for b in word.encode()])
         cuts = [i for i in range(1, len(letters)) if letters[i - 1:i + 1] not in self.joined]
-        if cuts:
-            ids = b"".join([self.fragment(letters[a:b], b == len(letters)) for a, b in zip([0, *cuts], [*cuts, len(letters)])])
-        else:
-            ids = self.merge(letters, True)
-        if len(self.words) >= CACHE_WORDS:
-            self.words = {}
-        self.words[word] = ids
-        return ids
+        if not cuts:
+            return self.merge(letters, True)
+        return b"".join([self.fragments[letters[a:b], b == len(letters)] for a, b in zip([0, *cuts], [*cuts, len(letters)])])
 
-    def plain(self, text: str) -> list[bytes]:
+    def plain(self, text: str) -> bytes:
         # Lower-casing one character at a time never yields the final sigma.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        found = PRETOKEN.findall(text)
-        return [self.words.get(w) or self.word(w) for w in found]
+        return b"".join(map(self.stretches.__getitem__, text.split(" ")))
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         text, parts, at = text or "", [], 0
         for special in self.special_at.finditer(text):
-            parts += self.plain(text[at:special.start()])
+            parts.append(self.plain(text[at:special.start()]))
             parts.append(np.array([self.special[special[0]]], "<u4").tobytes())
             at = special.end()
-        return b"".join(parts + self.plain(text[at:] if at else text))
+        return b"".join([*parts, self.plain(text[at:] if at else text)])
 
     def decode(self, ids: bytes) -> str:
         """The tokens' own strings, one space between them, as the library gives them without a decoder."""
@@ -123,7 +133,8 @@ class BpeCodec:
         def decode(ids: pd.Series) -> pd.Series:
             return pd.Series([_encoder(definition.value).decode(i) for i in ids], dtype=object)
 
-        self._encode, self._encode_short, self._decode = encode, encode_short, decode
+        # Spark repeats a deterministic function wherever its result is used.
+        self._encode, self._encode_short, self._decode = encode.asNondeterministic(), encode_short.asNondeterministic(), decode
 
     def encode(self, text: Column) -> Column:
         """Ids of a text as binary, four bytes each, little-endian; NULL and empty texts have none."""

@@ -62,3 +62,16 @@ def test_training_sequences_hold_the_token_ids_of_all_documents(spark, both, wor
     size = both[1].get_vocab_size()
     assert ids.pop(size) == len(made) and ids.pop(size + 1, 0) == 2048 * len(index) - sum(r.n_ids for r in index)
     assert ids == Counter(i for t in made for i in both[1].encode(t or "", add_special_tokens=False).ids)
+
+
+def test_texts_are_encoded_once_however_often_ids_are_used(spark, workdir):
+    documents(spark, ["a text"]).write.parquet(f"{workdir}/documents.parquet")
+    plan = queries.bpe_round_trip(spark, workdir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("[encode(") == 1 and plan.count("[decode(") == 1
+
+
+def test_a_definition_with_other_rules_is_refused():
+    with open(FILE, encoding="utf-8") as f:
+        text = f.read()
+    with pytest.raises(ValueError):
+        ForcedBoundaryEncoder(text.replace('"NFC"', '"NFD"'))
