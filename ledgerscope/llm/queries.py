@@ -64,15 +64,16 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     codec = bpe.BpeCodec(spark, word_bpe_file())
     encode, width = (codec.encode_short, 2) if codec.size + 2 <= 1 << 16 else (codec.encode, 4)
-    docs = stored(read_table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids")), "token-ids")
+    docs = stored(read_table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids")), "token-ids", compression="zstd")
     return training_order.write_in_training_order(docs, new_folder(spark, "training-order"), length=2048, width=width, end_id=codec.size, pad_id=codec.size + 1)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page as read back from archives that all pages were written to."""
+    """Each page as read back from archives that all pages were written to. Bytes that can't be read fail the job."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"))
     records = warc.read_archives(warc.write_archives(pages, new_folder(spark, "archives")))
-    return records.filter("error IS NULL").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    damage = F.raise_error(F.concat_ws(" ", F.lit("unreadable bytes in"), "path", F.lit("at"), "offset", "error")).cast("long")
+    return records.select(F.when(F.col("error").isNotNull(), damage).otherwise(F.col("page_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str, payload: bytes | None, refers_to: int | None, payload_bytes: int, payload_digest: str) -> bytes:
+def record(page_id: int | str, url: str, payload: bytes | None, refers_to: int | str | None, payload_bytes: int, payload_digest: str) -> bytes:
     """One response record, or a revisit of page ``refers_to``, which keeps the HTTP header only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
     block = http + (payload or b"") if refers_to is None else http
@@ -57,15 +57,17 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, compress
     """Write (page_id, url, payload) to archives under ``folder``; returns their paths and record counts.
 
     Of equal payloads of at least ``least_bytes`` bytes, the smallest page_id is
-    stored and the others refer to it. NULL payloads and URLs count as empty; a
-    page_id given twice is stored twice. Only the files in the returned table count:
+    stored and the others refer to it. NULL payloads and URLs count as empty, a NULL
+    page_id comes last and is read back as NULL; a page_id given twice is stored twice. Only the files in the returned table count:
     a task that was lost may leave others.
     """
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload")).withColumn("bytes", F.octet_length("payload").cast("long"))
     first = rows.filter(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    marked = rows.join(first, "digest", "left").withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
-    marked = marked.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))).drop("first")
+    marked = rows.join(first, "digest", "left").withColumn("refers_to", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")))
+    # As text, ids stay exact where others are missing.
+    marked = marked.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))).drop("first").withColumns(
+        {"page_id": F.coalesce(F.col("page_id").cast("string"), F.lit("")), "refers_to": F.col("refers_to").cast("string")})
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, count = None, 0
@@ -74,8 +76,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, compress
                 if out is None:
                     path = f"{folder}/pages-{uuid.uuid4().hex}.warc{'.gz' * compress}"
                     out, count = OutputFile(path), 0
-                refers = None if pd.isna(r.refers_to) else int(r.refers_to)
-                data = record(r.page_id, r.url, r.payload, refers, r.bytes, base64.b32encode(bytes.fromhex(r.digest)).decode())
+                data = record(r.page_id, r.url, r.payload, r.refers_to if isinstance(r.refers_to, str) else None, r.bytes, base64.b32encode(bytes.fromhex(r.digest)).decode())
                 out.write(gzip.compress(data, 4, mtime=0) if compress else data)
                 count += 1
                 if out.size >= FILE_BYTES:
@@ -190,7 +191,7 @@ def salvage(file) -> Iterator[dict]:
 def read_archives(paths: DataFrame) -> DataFrame:
     """Records and gaps of the archives named in column ``path``; rows with ``error`` are gaps.
 
-    An archive is read by one task, a record at a time. Empty archives have no rows.
+    Each archive is read by a task of its own, a record at a time. Empty archives have no rows.
     """
     columns = [field.split()[0] for field in RECORDS.split(", ")]
 
@@ -209,4 +210,4 @@ def read_archives(paths: DataFrame) -> DataFrame:
                     if held:
                         yield pd.DataFrame(held, columns=columns, dtype=object)
 
-    return paths.select("path").repartition("path").mapInPandas(read, RECORDS)
+    return paths.select("path").repartition(max(1, paths.count())).mapInPandas(read, RECORDS)

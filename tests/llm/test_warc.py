@@ -38,3 +38,18 @@ def test_reading_goes_on_behind_damage(compress):
 def test_nothing_to_read(spark, workdir):
     pages = spark.createDataFrame([], "page_id long, url string, payload string")
     assert warc.read_archives(warc.write_archives(pages, f"{workdir}/out")).count() == 0 and list(warc.salvage(io.BytesIO(b""))) == []
+
+
+def test_ids_stay_exact_beside_missing_ones(spark, workdir):
+    large = (1 << 60) + 1
+    pages = spark.createDataFrame([(large, "a", "same"), (large + 1, "b", "same"), (None, "c", "same"), (None, "d", "other"), (7, "e", "")], "page_id long, url string, payload string").coalesce(1)
+    out = warc.read_archives(warc.write_archives(pages, f"{workdir}/out")).collect()
+    assert {(r.url, r.page_id, r.record_type, r.refers_to) for r in out} == {
+        ("a", large, "response", None), ("b", large + 1, "revisit", large), ("c", None, "revisit", large), ("d", None, "response", None), ("e", 7, "response", None)}
+
+
+def test_archives_are_read_by_several_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1000)
+    pages = spark.createDataFrame([(i, "u", str(i)) for i in range(40)], "page_id long, url string, payload string").repartition(8)
+    paths = warc.write_archives(pages, f"{workdir}/out")
+    assert warc.read_archives(paths).rdd.getNumPartitions() == paths.count() > 1
