@@ -13,8 +13,8 @@ import numpy as np
 CONTEXT, STRIDE = 16, 32
 WINDOW = CONTEXT + STRIDE
 #: Tokens with an embedding of their own, and classes to predict; the last ones of each are shared.
-EMBEDDED, CLASSES, SHARED = 1024, 96, 16
-WIDTH, HIDDEN = 16, 32
+EMBEDDED, CLASSES, SHARED = 1024, 64, 16
+WIDTH, HIDDEN = 12, 24
 #: Windows scored together.
 AT_ONCE = 64
 #: Windows per step of training, and the step's size.
@@ -76,35 +76,38 @@ class Scorer:
 
     def __init__(self, w: dict[str, np.ndarray]):
         e = w["embed"]
-        self.query, self.key, self.own = np.tanh(e @ w["query"]), np.tanh(e @ w["key"]), e @ w["own"] + w["shift"]
-        self.value = np.c_[e @ w["value"] @ w["seen"], np.ones(len(e), e.dtype)]
-        self.reach, self.out = _reach(w), np.r_[w["out"], w["prior"][None]]
+        # One look-up for what a token gives where it is read, one for where it stands last.
+        self.read = np.c_[np.tanh(e @ w["key"]), e @ w["value"], np.ones(len(e), e.dtype)]
+        self.last = np.c_[np.tanh(e @ w["query"]), e @ w["own"] + w["shift"]]
+        self.reach, self.seen, self.out = _reach(w), w["seen"], np.r_[w["out"], w["prior"][None]]
         # Memory that is used again costs less than new arrays.
         self.weight, self.z = np.empty((AT_ONCE, STRIDE, WINDOW), e.dtype), np.ones((AT_ONCE * STRIDE, HIDDEN + 1), e.dtype)
-        self.likely = np.empty((AT_ONCE * STRIDE, CLASSES), e.dtype)
+        self.likely, self.ones = np.empty((AT_ONCE * STRIDE, CLASSES), e.dtype), np.ones(CLASSES, e.dtype)
 
     def classes(self, x: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log probability of each target class, given up to ``AT_ONCE`` windows of embedded tokens up to the one before it."""
-        last = x[:, CONTEXT:]
-        weight, z, likely = self.weight[:len(x)], self.z[:last.size], self.likely[:last.size]
-        np.matmul(self.query[last], self.key[x].transpose(0, 2, 1), out=weight)
+        read, last = self.read.take(x, 0), self.last.take(x[:, CONTEXT:], 0)
+        weight, z, likely = self.weight[:len(x)], self.z[:target.size], self.likely[:target.size]
+        np.matmul(last[:, :, :WIDTH], read[:, :, :WIDTH].transpose(0, 2, 1), out=weight)
         np.exp(weight, out=weight)
         weight *= self.reach
-        seen = (weight @ self.value[x]).reshape(-1, HIDDEN + 1)
-        np.tanh(self.own[last.ravel()] + seen[:, :-1] / seen[:, -1:], out=z[:, :-1])
+        seen = (weight @ read[:, :, WIDTH:]).reshape(-1, WIDTH + 1)
+        hidden = (seen[:, :-1] / seen[:, -1:]) @ self.seen
+        hidden += last.reshape(-1, WIDTH + HIDDEN)[:, WIDTH:]
+        np.tanh(hidden, out=z[:, :-1])
         np.matmul(z, self.out, out=likely)
         np.exp(likely, out=likely)
-        return np.log(likely[np.arange(len(likely)), target.ravel()] / likely.sum(-1)).reshape(target.shape)
+        return np.log(likely[np.arange(len(likely)), target.ravel()] / (likely @ self.ones)).reshape(target.shape)
 
 
-def gradient(w: dict, x: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean negative log probability of the targets."""
+def gradient(w: dict, x: np.ndarray, target: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Of the mean negative log probability of those targets that ``counts`` marks."""
     f = _forward(w, x)
     flat = lambda a: a.reshape(-1, a.shape[-1])
     sums = lambda a, b: flat(a).T @ flat(b)
     d_logits = f["likely"] / f["likely"].sum(-1, keepdims=True)
     np.put_along_axis(d_logits, target[:, :, None], np.take_along_axis(d_logits, target[:, :, None], 2) - 1, 2)
-    d_logits /= target.size
+    d_logits *= (counts / max(1, counts.sum())).astype(d_logits.dtype)[:, :, None]
     d_z = (d_logits @ w["out"].T) * (1 - f["z"] ** 2)
     d_seen = d_z @ w["seen"].T
     share = f["weight"] / f["total"]
@@ -127,9 +130,9 @@ class Trainer:
         self.weights, self.rate, self.steps = {k: v.copy() for k, v in weights.items()}, rate, 0
         self.mean, self.square = ({k: np.zeros(v.shape) for k, v in weights.items()} for _ in range(2))
 
-    def step(self, x: np.ndarray, target: np.ndarray) -> None:
+    def step(self, x: np.ndarray, target: np.ndarray, counts: np.ndarray) -> None:
         self.steps += 1
-        for name, g in gradient(self.weights, x, target).items():
+        for name, g in gradient(self.weights, x, target, counts).items():
             g = g.astype(float)
             self.mean[name] += 0.1 * (g - self.mean[name])
             self.square[name] += 0.02 * (g * g - self.square[name])
