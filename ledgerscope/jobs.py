@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators import attribution, distribution, measures, overruns, planning, postings, quality, ranking, rollups, sampling
+from ledgerscope.operators import attribution, distribution, measures, overruns, planning, postings, quality, ranking, rollups, sampling, suggestions
 from ledgerscope.operators.reconcile import monthly_budget_vs_actual as reconcile
 from ledgerscope.plans import activity, close, loads, repair, revisions
 from ledgerscope.sources import dimensions
@@ -380,6 +380,15 @@ def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return postings.match_refunds(read_table(spark, folder, "fact_actuals"))
 
 
+def suggest_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggestions, and a stored report of how often they are right on transactions kept out of the learning."""
+    actuals, categories = read_table(spark, folder, "fact_actuals"), read_table(spark, folder, "dim_category")
+    seen = checkpointed(suggestions.category_counts(actuals, categories))
+    root = os.path.join(store_dir(spark, "suggest_missing_categories", folder), f"run={uuid.uuid4().hex}")
+    suggestions.held_out_accuracy(seen, categories).write.parquet(os.path.join(root, "held_out_accuracy"))
+    return suggestions.suggest_missing_categories(actuals, seen, categories)
+
+
 # Planning and scenarios
 
 def _plan_inputs(spark: SparkSession, folder: str) -> tuple:
@@ -512,6 +521,12 @@ def load_actuals_upload(spark: SparkSession, folder: str) -> DataFrame:
                                      store_dir(spark, "load_actuals_upload", folder))
 
 
+def recover_quarantined_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.recover_quarantined_uploads(spark, read_table(spark, folder, "actuals_landing"),
+                                             read_table(spark, folder, "fact_actuals"),
+                                             store_dir(spark, "recover_quarantined_uploads", folder))
+
+
 def load_budget_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_budget_revisions(spark, read_table(spark, folder, "budget_landing"),
                                        read_table(spark, folder, "fact_budget"),

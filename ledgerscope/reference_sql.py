@@ -104,6 +104,7 @@ REFERENCE_SQL = {
     "conform_types": landing.CONFORM_TYPES_SQL,
     "repair_swapped_month": landing.REPAIR_SWAPPED_MONTH_SQL,
     "load_actuals_upload": loads.LOAD_ACTUALS_UPLOAD_SQL,
+    "recover_quarantined_uploads": loads.RECOVER_QUARANTINED_UPLOADS_SQL,
     "incremental_actuals_load": loads.INCREMENTAL_ACTUALS_LOAD_SQL,
     "load_budget_revisions": loads.LOAD_BUDGET_REVISIONS_SQL,
     "sliced_dashboard_cards": _detail(m.SLICED_DASHBOARD_CARDS_BODY),

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerscope.operators import measures, quality, ranking, rollups
+from ledgerscope.operators import measures, planning, quality, ranking, rollups
 from ledgerscope.operators.reconcile import monthly_budget_vs_actual
 from tests.ledger_fixture import d, edge_ledger
 
@@ -108,3 +108,31 @@ def test_load_checks(ledger):
     assert rows(quality.budget_month_range(ledger.budget)) == [(DEC, FEB)]
     assert {(r[0], r[-1]) for r in rows(quality.budget_by_account_type(ledger.budget))} == {("Revenue", 2800), ("Expense", 800)}
     assert {(r[0], r[-1]) for r in rows(quality.actuals_by_account_type(ledger.actuals))} == {("Revenue", 3359), ("Expense", 970), ("Other", 10)}
+
+
+def test_region_variance_keeps_transactions_without_department(cells, ledger):
+    found = rollups.region_variance(cells, ledger.regions).orderBy("region_name", "account_type")
+    assert rows(found, "region_name", "account_type", "total_budget", "total_actual") == [
+        ("East Pier", "Expense", 0, 80), ("Inner Bay", "Expense", 200, 200), ("Inner Bay", "Revenue", 2800, 2360),
+        ("Outer Bay", "Expense", 200, 190), ("West Pier", "Expense", 400, 500)]
+
+
+def test_table_and_calendar_profiles(ledger):
+    assert rows(quality.table_row_counts({"fact_actuals": ledger.actuals, "fact_budget": ledger.budget})) == [("fact_actuals", 13), ("fact_budget", 9)]
+    assert rows(quality.calendar_profile(ledger.calendar)) == [(d("2023-01-01"), d("2025-12-31"), 1096, 36)]
+    months = rows(quality.calendar_months(ledger.calendar))
+    assert len(months) == 36 and months[13] == ("2024-02", 2, "Feb", FEB)
+    wrong = ledger.calendar.replace(20230102, 20230201, "date_key")
+    assert rows(quality.date_key_check(wrong, 2)) == [(d("2023-01-01"), 20230101, 20230101), (d("2023-01-02"), 20230201, 20230102)]
+
+
+def test_defect_report(ledger, cells):
+    found = {r.issue_type: r.rows_affected for r in quality.dq_issue_report(ledger.actuals, ledger.budget, cells).collect()}
+    assert found == {"Duplicate budget rows": 1, "Zero budget amount": 1, "Negative actual amount": 1, "Missing department_id in actuals": 1,
+                     "Actuals with no matching budget combination": 4}
+
+
+def test_scenario_factors_have_a_floor(spark, ledger):
+    drivers = spark.createDataFrame([(101, Decimal("0.2")), (204, Decimal("1.25"))], "category_id bigint, scenario_factor decimal(6,4)")
+    found = planning.apply_scenario(ledger.budget.filter("month_start_date = '2024-01-01'"), drivers)
+    assert rows(found.orderBy("budget_id"), "budget_id", "scenario_amount") == [(2, 350), (3, 500), (4, 200)]
