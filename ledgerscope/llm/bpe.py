@@ -19,12 +19,13 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 #: Stretches between spaces, words, and fragments of words that were cut, of each of which a worker keeps
 #: the ids of so many; it starts anew beyond that.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 100_000
+#: Longer ones hardly repeat, so their ids are not kept.
+CACHED_LENGTH = 40
 #: What the encoder does by itself; a definition that asks for something else is refused.
 NORMALIZER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]}
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -39,24 +40,45 @@ def byte_letters() -> list[str]:
 
 
 class Kept(dict):
-    """Remembers what a function gives for each key, up to ``CACHE_WORDS`` keys."""
+    """Remembers what a function gives for each key, up to ``CACHE_WORDS`` keys of ``CACHED_LENGTH`` characters."""
 
     def __init__(self, work: Callable[[str], bytes]):
         super().__init__()
         self.work = work
 
     def __missing__(self, key: str) -> bytes:
+        if len(key) > CACHED_LENGTH:
+            return self.work(key)
         if len(self) >= CACHE_WORDS:
             self.clear()
         self[key] = ids = self.work(key)
         return ids
 
 
+def packed(tokens: list) -> bytes:
+    return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+
+@lru_cache(maxsize=2)
+def _token_names(definition: str) -> np.ndarray:
+    """Each id's own string; decoding needs nothing else of the definition."""
+    spec = json.loads(definition)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = np.full(1 + max(ids.values()), "", object)
+    names[list(ids.values())] = list(ids)
+    return names
+
+
+def decoded(definition: str, ids: bytes) -> str:
+    """The tokens' own strings, one space between them, as the library gives them without a decoder."""
+    return " ".join(_token_names(definition)[np.frombuffer(ids, "<u4")])
+
+
 class ForcedBoundaryEncoder:
     """Encodes as the ``tokenizers`` library does with the same definition, for word-ending byte-level BPE."""
 
     def __init__(self, definition: str):
-        spec = json.loads(definition)
+        self.definition, spec = definition, json.loads(definition)
         splits = [p["pattern"].get("Regex") for p in spec["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"]
         if spec["normalizer"] != NORMALIZER or splits != [SPLIT]:
             raise ValueError("the tokenizer normalizes or splits text in a way that this encoder doesn't know")
@@ -64,28 +86,20 @@ class ForcedBoundaryEncoder:
         self.letters = byte_letters()
         vocab = spec["model"]["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
-        self.inner, self.final = BPE(vocab, merges), BPE(vocab, merges, end_of_word_suffix=self.suffix)
+        inner, final = BPE(vocab, merges), BPE(vocab, merges, end_of_word_suffix=self.suffix)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_at = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         bare = (t.removesuffix(self.suffix) for t in vocab)
         self.joined = {t[i:i + 2] for t in bare for i in range(len(t) - 1)}
-        self.names = np.array(Tokenizer.from_str(definition).get_vocab_size() * [""], object)
-        for name, i in [*vocab.items(), *self.special.items()]:
-            self.names[i] = name
         # No word reaches across a space.
-        self.words, self.fragments = Kept(self.word), Kept(lambda key: self.merge(*key))
+        self.words = Kept(self.word)
+        self.inner, self.final = Kept(lambda letters: packed(inner.tokenize(letters))), Kept(lambda letters: packed(final.tokenize(letters)))
         self.stretches = Kept(lambda text: b"".join(map(self.words.__getitem__, PRETOKEN.findall(text))))
 
-    def merge(self, letters: str, last: bool) -> bytes:
-        ids = [t.id for t in (self.final if last else self.inner).tokenize(letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def word(self, word: str) -> bytes:
         letters = "".join([self.letters[b] for b in word.encode()])
-        cuts = [i for i in range(1, len(letters)) if letters[i - 1:i + 1] not in self.joined]
-        if not cuts:
-            return self.merge(letters, True)
-        return b"".join([self.fragments[letters[a:b], b == len(letters)] for a, b in zip([0, *cuts], [*cuts, len(letters)])])
+        cuts = [0, *(i for i in range(1, len(letters)) if letters[i - 1:i + 1] not in self.joined)]
+        return b"".join([*(self.inner[letters[a:b]] for a, b in zip(cuts, cuts[1:])), self.final[letters[cuts[-1]:]]])
 
     def plain(self, text: str) -> bytes:
         # Lower-casing one character at a time never yields the final sigma.
@@ -102,8 +116,7 @@ class ForcedBoundaryEncoder:
         return b"".join([*parts, self.plain(text[at:] if at else text)])
 
     def decode(self, ids: bytes) -> str:
-        """The tokens' own strings, one space between them, as the library gives them without a decoder."""
-        return " ".join(self.names[np.frombuffer(ids, "<u4")])
+        return decoded(self.definition, ids)
 
 
 @lru_cache(maxsize=2)
@@ -131,7 +144,7 @@ class BpeCodec:
 
         @F.pandas_udf("string")
         def decode(ids: pd.Series) -> pd.Series:
-            return pd.Series([_encoder(definition.value).decode(i) for i in ids], dtype=object)
+            return pd.Series([decoded(definition.value, i) for i in ids], dtype=object)
 
         # Spark repeats a deterministic function wherever its result is used.
         self._encode, self._encode_short, self._decode = encode.asNondeterministic(), encode_short.asNondeterministic(), decode
