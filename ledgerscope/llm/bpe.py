@@ -146,6 +146,12 @@ class BpeCodec:
         def decode(ids: pd.Series) -> pd.Series:
             return pd.Series([decoded(definition.value, i) for i in ids], dtype=object)
 
+        @F.pandas_udf("ids binary, decoded string")
+        def encode_and_decode(texts: pd.Series) -> pd.DataFrame:
+            ids = [_encoder(definition.value).encode(t) for t in texts]
+            return pd.DataFrame({"ids": ids, "decoded": [decoded(definition.value, i) for i in ids]}, dtype=object)
+
+        self._encode_and_decode = encode_and_decode.asNondeterministic()
         # Spark repeats a deterministic function wherever its result is used.
         self._encode, self._encode_short, self._decode = encode.asNondeterministic(), encode_short.asNondeterministic(), decode
 
@@ -159,5 +165,9 @@ class BpeCodec:
             raise ValueError(f"{self.size} ids do not fit in two bytes")
         return self._encode_short(text)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of ``ids`` and the text ``decoded`` from them, both made by one Python worker."""
+        return self._encode_and_decode(text)
+
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)

@@ -42,8 +42,8 @@ def word_bpe_file() -> str:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     codec = bpe.BpeCodec(spark, word_bpe_file())
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", codec.decode(F.col("ids")))
+    both = read_table(spark, folder, "documents").select("doc_id", codec.encode_and_decode(F.col("text")).alias("both"))
+    decoded = both.select("doc_id", "both.*")
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

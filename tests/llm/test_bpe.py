@@ -67,7 +67,7 @@ def test_training_sequences_hold_the_token_ids_of_all_documents(spark, both, wor
 def test_texts_are_encoded_once_however_often_ids_are_used(spark, workdir):
     documents(spark, ["a text"]).write.parquet(f"{workdir}/documents.parquet")
     plan = queries.bpe_round_trip(spark, workdir)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("[encode(") == 1 and plan.count("[decode(") == 1
+    assert plan.count("[encode_and_decode(") == 1 and plan.count("ArrowEvalPython") == 1
 
 
 def test_a_definition_with_other_rules_is_refused():
