@@ -65,3 +65,15 @@ def test_redaction_and_tables_without_personal_data(spark):
     shown = {r[0]: r[1] for r in found.select("doc_id", private_data.redact(F.col("text"), F.col("spans"))).collect()}
     assert shown[0] is None and shown[1] == "nothing" and shown[2].startswith("mail [email], or")
     assert private_data.find(documents(spark, [])).count() == 0
+
+
+def test_every_span_and_every_example_teaches(spark, monkeypatch):
+    # Made-up addresses.
+    text = "write ann@mail.example.com or bob@mail.example.com or cyd@mail.example.com today"
+    assert sum(label for _, label, _ in private_data.examples(text, private_data.rule_spans(text), 5)) == 3
+    learned, fit = [], private_data.GBTClassifier.fit
+    monkeypatch.setattr(private_data.GBTClassifier, "fit", lambda self, rows: learned.append(rows.count()) or fit(self, rows))
+    made = spark.range(30_000).select(F.col("id").alias("doc_id"), F.col("id").alias("row"), F.struct(
+        F.lit("card").alias("kind"), (F.col("id") % 2).cast("double").alias("label"), F.array((F.col("id") % 2).cast("double")).alias("features")).alias("e"))
+    _, thresholds = private_data._trees(made, 5)
+    assert learned == [made.filter(F.pmod(F.xxhash64("doc_id"), F.lit(4)) != 0).count()] and set(thresholds) == {"card"}
