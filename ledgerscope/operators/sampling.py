@@ -40,17 +40,23 @@ def sample_exact(df: DataFrame, n: int, id_col: str, seed: int) -> DataFrame:
 
 
 def sample_for_seeds(df: DataFrame, sizes: dict[int, int], id_col: str) -> dict[int, list[Row]]:
-    """What :func:`sample_exact` chooses for each seed in ``sizes``, all from one pass over the table.
+    """What :func:`sample_exact` chooses for each seed in ``sizes``, all from one pass over the ids.
 
     Each entry is (id, sample_rank, copies), copies being the rows that have the id.
-    A task passes on its own best ids only, and the driver receives just the samples.
+    Hashes are spread evenly, so a low bound leaves little more than the best ids, and
+    no other row is sorted or moved. Where most rows are copies, the bound is raised
+    until it leaves enough ids or holds nothing back.
     """
-    best = Window.partitionBy("seed").orderBy("hash", "id")
-    hashed = df.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").select(
-        "id", F.explode(F.array(*map(F.lit, sizes))).alias("seed")).withColumn("hash", F.md5(F.concat_ws(":", "seed", "id")))
-    ranked = hashed.withColumn("sample_rank", F.dense_rank().over(best)).filter(F.col("sample_rank") <= max(sizes.values()))
-    found = ranked.groupBy("seed", "id", "sample_rank").agg(F.count("*").alias("copies")).collect()
-    return {seed: [r for r in found if r.seed == seed and r.sample_rank <= n] for seed, n in sizes.items()}
+    ids = df.select(F.col(id_col).alias("id")).filter("id IS NOT NULL")
+    hashed = ids.select("id", F.explode(F.array(*map(F.lit, sizes))).alias("seed")).withColumn("hash", F.md5(F.concat_ws(":", "seed", "id")))
+    share = OVERSAMPLE * max(sizes.values()) / max(1, ids.count())
+    while True:
+        low = hashed.filter(F.col("hash") < f"{int(share * 16 ** 12):012x}") if share < 1 else hashed
+        found = low.groupBy("seed", "hash", "id").agg(F.count("*").alias("copies")).collect()
+        best = {seed: sorted((r for r in found if r.seed == seed), key=lambda r: (r.hash, r.id))[:n] for seed, n in sizes.items()}
+        if share >= 1 or all(len(best[seed]) == n for seed, n in sizes.items()):
+            return {seed: [Row(id=r.id, sample_rank=rank, copies=r.copies) for rank, r in enumerate(rows, 1)] for seed, rows in best.items()}
+        share *= 8
 
 
 def _stated(df: DataFrame, id_col: str, sample: list[Row]) -> DataFrame:
