@@ -1,5 +1,6 @@
 """Defect seeding against its manifest, defect kinds, and CSV staging round trips."""
 
+import hashlib
 import os
 from decimal import Decimal
 
@@ -89,3 +90,11 @@ def test_one_pass_samples_equal_single_samples(spark):
         single = {(r.actual_id, r.sample_rank) for r in sampling.sample_exact(df, n, "actual_id", seed).collect()}
         assert {(r.id, r.sample_rank) for r in found[seed]} == single and len(single) == min(n, 40)
         assert all(r.copies == ids.count((r.id,)) for r in found[seed])
+
+
+def test_samples_of_ids_that_most_rows_repeat(spark):
+    df = spark.range(20_000).select((F.col("id") % 50).alias("actual_id"))
+    found = sampling.sample_for_seeds(df, {1: 20, 2: 45}, "actual_id")
+    for seed, n in {1: 20, 2: 45}.items():
+        best = sorted(range(50), key=lambda i: hashlib.md5(f"{seed}:{i}".encode()).hexdigest())[:n]
+        assert [(r.id, r.sample_rank, r.copies) for r in found[seed]] == [(i, rank, 400) for rank, i in enumerate(best, 1)]
