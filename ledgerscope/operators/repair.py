@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.reconcile import KEY
+from ledgerscope.operators.spread import dealt_out
 
 
 def repaired_facts(facts: DataFrame, id_col: str, date_col: str, amount: str, calendar: DataFrame,
@@ -14,10 +15,11 @@ def repaired_facts(facts: DataFrame, id_col: str, date_col: str, amount: str, ca
 
     ``reason`` is NULL for usable rows; others name the first key that is missing or
     unknown, or the date outside the calendar. Repeated rows share their id, so any of
-    them stands for all. Departments are left to Spark to join, which splits a
+    them stands for all; rows are dealt out by id first, as ids seldom repeat and a task
+    that looked for copies in its part of a file would keep nearly all of it in memory. Departments are left to Spark to join, which splits a
     department that holds many rows.
     """
-    rows = facts.select(id_col, date_col, "department_id", "category_id", "region_id", amount).dropDuplicates([id_col])
+    rows = dealt_out(facts.select(id_col, date_col, "department_id", "category_id", "region_id", amount), id_col).dropDuplicates([id_col])
     days = F.broadcast(calendar.select(F.col("date").alias(date_col), F.col("month_start_date").alias("month")))
     marked = (rows.join(days, date_col, "left")
               .join(F.broadcast(categories.select("category_id", "account_type")), "category_id", "left")
