@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import MONEY
+from ledgerscope.operators.spread import dealt_out
 from ledgerscope.sources.tables import BUDGET_COLUMNS
 
 PLAN_KEY = ["month_start_date", "department_id", "category_id", "region_id"]
@@ -269,12 +270,14 @@ def daily_budget_vs_actual(budget: DataFrame, actuals: DataFrame, calendar: Data
 
     Rows sharing a budget id are copies, so each allocated row carries its own
     keys and the daily budget needs no join back to the budget table. Both
-    sides are summed in one aggregate, keys holding a NULL kept one-sided.
+    sides are summed in one aggregate, keys holding a NULL kept one-sided. Few
+    rows share a day and its keys, so rows are dealt out before they are summed:
+    no task holds the sums of a whole file, nor those of all its months' days.
     """
     keys = ["date", "department_id", "category_id", "region_id", "account_type"]
     nulls = " OR ".join(f"{k} IS NULL" for k in keys)
-    shares = daily_shares(budget, calendar, keys[1:])
-    in_cal = actuals.join(F.broadcast(calendar.select("date")), "date", "left_semi")
+    shares = daily_shares(dealt_out(budget, "budget_id"), calendar, keys[1:])
+    in_cal = dealt_out(actuals.select(*keys, "actual_amount"), *keys).join(F.broadcast(calendar.select("date")), "date", "left_semi")
     a = in_cal.selectExpr(*keys, "CAST(actual_amount AS DECIMAL(38,2)) AS a", "CAST(NULL AS BIGINT) AS c",
                           f"CASE WHEN {nulls} THEN 'actual' END AS side")
     b = shares.selectExpr(*keys, "CAST(NULL AS DECIMAL(38,2)) AS a", "cents AS c",
