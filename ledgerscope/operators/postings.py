@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.spread import dealt_out
+
 LINE = ["department_id", "category_id", "region_id", "size"]
 
 
@@ -22,13 +24,22 @@ def same_line(a: str, b: str, more: list[str] = ()) -> Column:
     return condition
 
 
+def stored_once(actuals: DataFrame) -> DataFrame:
+    """Transactions other than 0, one row for each id.
+
+    Ids seldom repeat, so rows are dealt out by id before copies are looked for: a task
+    that did so in its part of a file would keep nearly all of it in memory.
+    """
+    return dealt_out(actuals.filter("actual_amount != 0"), "actual_id").dropDuplicates(["actual_id"])
+
+
 def suspected_double_postings(actuals: DataFrame, days: int = 3) -> DataFrame:
     """Transactions of one line and amount that follow each other within ``days`` days, under different ids.
 
     A group goes on as long as its neighbours are that close. Stored copies of an id count
     once, amounts of 0 not at all. ``group_id`` is the group's lowest id.
     """
-    rows = actuals.filter("actual_amount != 0").dropDuplicates(["actual_id"]).withColumn("size", F.col("actual_amount"))
+    rows = stored_once(actuals).withColumn("size", F.col("actual_amount"))
     per_day = rows.groupBy(*LINE, "date").agg(F.count("*").alias("n"), F.min("actual_id").alias("lowest"))
     line = Window.partitionBy(*LINE).orderBy("date")
     begins = F.coalesce(F.date_diff("date", F.lag("date").over(line)) > days, F.lit(True)).cast("int")
@@ -46,7 +57,7 @@ def match_refunds(actuals: DataFrame) -> DataFrame:
     n-th to find one takes the n-th posting. How many refunds found none is the largest
     lead that refunds ever had over postings; it is carried from day to day.
     """
-    rows = actuals.filter("actual_amount != 0").dropDuplicates(["actual_id"]).select(
+    rows = stored_once(actuals).select(
         "actual_id", "date", "actual_amount", *LINE[:3], F.abs("actual_amount").alias("size"), (F.col("actual_amount") < 0).cast("int").alias("refund"))
     refunded = rows.filter("refund = 1").select(*LINE).distinct()
     rows = rows.alias("r").join(refunded.alias("l"), same_line("r", "l"), "left_semi")
