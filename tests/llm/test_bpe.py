@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerscope.llm import queries
+from ledgerscope.llm import bpe, queries
 from ledgerscope.llm.bpe import BpeCodec, ForcedBoundaryEncoder
 from ledgerscope.llm.training_order import read_in_training_order
 from tests.llm.rows import documents, texts
@@ -43,6 +43,26 @@ def test_any_text_matches_the_library(both, text):
     check(both, text)
 
 
+def test_each_word_is_encoded_once_wherever_it_stands(both, monkeypatch):
+    met = []
+    encoder = ForcedBoundaryEncoder(both[0].definition)
+    encode = encoder.words
+    monkeypatch.setattr(encoder, "words", lambda words: met.extend(words) or encode(words))
+    made = ["Rivers, rivers.\nrivers! (lakes)", None, "lakes<|endoftext|>rivers"]
+    for _ in range(2):
+        for text, ids in zip(made, encoder.encode_all(made), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == both[1].encode(text or "", add_special_tokens=False).ids
+    assert sorted(met) == ["!", "(", ")", ",", ".", "lakes", "rivers"]
+
+
+def test_texts_encoded_together_or_after_starting_anew_match_the_library(both, monkeypatch):
+    made = texts()
+    monkeypatch.setattr(bpe, "AT_ONCE", 500)
+    monkeypatch.setattr(bpe, "KEPT", 2000)
+    for text, ids in zip(made, ForcedBoundaryEncoder(both[0].definition).encode_all(made), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == both[1].encode(text or "", add_special_tokens=False).ids
+
+
 def test_columns_round_trip(spark, both):
     made = texts()
     codec = BpeCodec(spark, FILE)
