match_refunds: keep only lines with refunds before looking for copies

Symptom: Matching refunds shuffled 600 MB and read 1041 MB of shuffle data for a 54 MB ledger of 6 million transactions.
Evidence: All transactions were dealt out by id to find copies, then again by account line, and that second result was read four times; only 43,507 of them are on a line that has a refund.
Fix: Transactions on lines without a refund are dropped first, with only the needed columns in that one large shuffle; copies are then looked for among the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1567 -> 580 s, shuffle 6.67 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.82 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 7053 -> 2482 s, shuffle 41.33 -> 12.53 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.93 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1768 -> 730 s, shuffle 6.67 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.82 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators.spread import dealt_out
 
-LINE = ["department_id", "category_id", "region_id", "size"]
+ACCOUNT = ["department_id", "category_id", "region_id"]
+LINE = [*ACCOUNT, "size"]
 
 
-def same_line(a: str, b: str, more: list[str] = ()) -> Column:
-    """Whether rows of the aliased tables ``a`` and ``b`` have the same account line and the same other columns."""
+def same(a: str, b: str, columns: list[str]) -> Column:
+    """Whether rows of the aliased tables ``a`` and ``b`` have the same values in ``columns``, NULL being one value."""
     condition = F.lit(True)
-    for c in [*LINE, *more]:
+    for c in columns:
         condition &= F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
     return condition
 
 
+def same_line(a: str, b: str, more: list[str] = ()) -> Column:
+    """Whether rows of the aliased tables ``a`` and ``b`` have the same account line and the same other columns."""
+    return same(a, b, [*LINE, *more])
+
+
 def stored_once(actuals: DataFrame) -> DataFrame:
     """Transactions other than 0, one row for each id.
 
@@ -57,10 +63,12 @@ def match_refunds(actuals: DataFrame) -> DataFrame:
     n-th to find one takes the n-th posting. How many refunds found none is the largest
     lead that refunds ever had over postings; it is carried from day to day.
     """
-    rows = stored_once(actuals).select(
-        "actual_id", "date", "actual_amount", *LINE[:3], F.abs("actual_amount").alias("size"), (F.col("actual_amount") < 0).cast("int").alias("refund"))
-    refunded = rows.filter("refund = 1").select(*LINE).distinct()
-    rows = rows.alias("r").join(refunded.alias("l"), same_line("r", "l"), "left_semi")
+    # Most lines have no refund. They are left out first, as all later steps deal rows out again.
+    amounts = actuals.filter("actual_amount != 0").select("actual_id", "date", *ACCOUNT, "actual_amount")
+    refunded = amounts.filter("actual_amount < 0").select(*ACCOUNT, F.abs("actual_amount").alias("size")).distinct()
+    on_refunded_line = same("r", "l", ACCOUNT) & (F.abs("r.actual_amount") == F.col("l.size"))
+    rows = stored_once(amounts.alias("r").join(refunded.alias("l"), on_refunded_line, "left_semi")).withColumns(
+        {"size": F.abs("actual_amount"), "refund": (F.col("actual_amount") < 0).cast("int")})
 
     day = Window.partitionBy(*LINE, "date").orderBy("actual_id")
     earlier = day.rowsBetween(Window.unboundedPreceding, -1)

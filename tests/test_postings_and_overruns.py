@@ -43,6 +43,20 @@ def test_refunds_take_the_earliest_posting_left(spark):
     assert len(found) == len(expected) and {r.actual_id: (r.matched_actual_id, r.days_between) for r in found} == expected
 
 
+def test_refunds_of_rows_with_missing_values(spark):
+    day = d("2024-01-05")
+    rows = [(1, None, None, 1, 1, None, D("5")), (2, None, None, 1, 1, None, D("-5")), (3, day, None, 1, 1, None, D("-5")), (4, day, 1, 1, 1, None, None),
+            (5, day, 1, None, 1, None, D("5")), (None, day, 1, None, 1, None, D("-5")), (None, day, 1, None, 1, None, D("-5")), (6, day, 1, None, None, None, D("5"))]
+    refunds = lambda rows: sorted((tuple(r) for r in postings.match_refunds(spark.createDataFrame(rows, ACTUAL_SCHEMA)).collect()), key=str)
+    assert refunds(rows) == [(2, None, D("-5"), 1, None), (3, day, D("-5"), None, None), (None, day, D("-5"), None, None)]
+    assert refunds(rows[:1]) == refunds([]) == []
+
+
+def test_only_lines_with_refunds_are_dealt_out_by_id(spark):
+    plan = postings.match_refunds(spark.createDataFrame(made_up_ledger(), ACTUAL_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") < plan.index("Join LeftSemi")
+
+
 def test_double_postings_are_chains_of_close_neighbours(spark):
     rows, groups = made_up_ledger(150, 8, 400), []
     for r in sorted({r for r in rows if r[6]}, key=lambda r: (str(r[2:5]), r[6], r[1])):
