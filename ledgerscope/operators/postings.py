suspected_double_postings: keep only close transactions before looking for copies

Symptom: Looking for double postings shuffled 570 MB and read 709 MB of shuffle data for a 54 MB ledger of 6 million transactions.
Evidence: Nearly all transactions were dealt out four times (by id, by day, by account line, and again to join them with their groups), but only 13,913 are in a group.
Fix: One shuffle by account line, amount and period of 90 days finds transactions that may have another within 3 days; copies and groups are then worked out among those only, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1096 -> 548 s, shuffle 6.26 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 5001 -> 1880 s, shuffle 38.36 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 1077 -> 580 s, shuffle 6.26 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,9 +1,9 @@
 """Postings that belong together: suspected duplicates, and refunds with what they cancel.
 
 Postings are compared within an *account line*: department, category, region and
-amount, NULL being one value. A line may hold a large part of the ledger, so its
-postings are summed up per day first; only days, never all postings of a line, meet
-in one task.
+amount, NULL being one value. A line may hold a large part of the ledger, so steps
+that put its postings in order take a day or a period of it, or sums per day, never
+all its postings at once.
 """
 
 from __future__ import annotations
@@ -39,13 +39,30 @@ def stored_once(actuals: DataFrame) -> DataFrame:
     return dealt_out(actuals.filter("actual_amount != 0"), "actual_id").dropDuplicates(["actual_id"])
 
 
+def maybe_close(actuals: DataFrame, days: int) -> DataFrame:
+    """Every transaction with another of its line within ``days`` days, and a few more; amounts of 0 are left out.
+
+    Stored copies count as others here. A line is looked at in periods, so that tasks share
+    a large one. Transactions near an end of their period are kept unseen, as are those
+    without a date. A period is 15 times as long as its two ends, so these are few.
+    """
+    length = 30 * max(days, 1)
+    day = F.unix_date("date")
+    period = Window.partitionBy(*ACCOUNT, "actual_amount", F.floor(day / length)).orderBy("date")
+    gap = F.least(F.date_diff("date", F.lag("date").over(period)), F.date_diff(F.lead("date").over(period), "date"))
+    at_an_end = ~F.pmod(day, F.lit(length)).between(days, length - 1 - days)
+    amounts = actuals.filter("actual_amount != 0").select("actual_id", "date", *ACCOUNT, "actual_amount")
+    return amounts.withColumn("gap", gap).filter(F.col("date").isNull() | at_an_end | (F.col("gap") <= days)).drop("gap")
+
+
 def suspected_double_postings(actuals: DataFrame, days: int = 3) -> DataFrame:
     """Transactions of one line and amount that follow each other within ``days`` days, under different ids.
 
     A group goes on as long as its neighbours are that close. Stored copies of an id count
     once, amounts of 0 not at all. ``group_id`` is the group's lowest id.
     """
-    rows = stored_once(actuals).withColumn("size", F.col("actual_amount"))
+    # Few transactions have a close neighbour. The others are left out first, as all later steps deal rows out again.
+    rows = stored_once(maybe_close(actuals, days)).withColumn("size", F.col("actual_amount"))
     per_day = rows.groupBy(*LINE, "date").agg(F.count("*").alias("n"), F.min("actual_id").alias("lowest"))
     line = Window.partitionBy(*LINE).orderBy("date")
     begins = F.coalesce(F.date_diff("date", F.lag("date").over(line)) > days, F.lit(True)).cast("int")

@@ -70,6 +70,29 @@ def test_double_postings_are_chains_of_close_neighbours(spark):
     assert expected and {r.actual_id: (r.group_id, r.group_size) for r in found} == expected and len(found) == len(expected)
 
 
+def test_double_postings_are_found_around_any_day(spark):
+    first = d("1969-11-20")
+    rows = [(2 * i + k, first + dt.timedelta(i + k * gap), i, 1, 1, None, D("5")) for i in range(200) for gap in [3 + i % 2] for k in (0, 1)]
+    found = postings.suspected_double_postings(spark.createDataFrame(rows, ACTUAL_SCHEMA)).collect()
+    assert sorted((r.actual_id, r.group_id, r.group_size) for r in found) == [(2 * i + k, 2 * i, 2) for i in range(0, 200, 2) for k in (0, 1)]
+    same_day = [(i, first + dt.timedelta(i // 2 + i // 3), 1, 1, 1, None, D("5")) for i in range(4)]
+    assert sorted(r.actual_id for r in postings.suspected_double_postings(spark.createDataFrame(same_day, ACTUAL_SCHEMA), 0).collect()) == [0, 1]
+
+
+def test_double_postings_of_rows_with_missing_values(spark):
+    day = d("2024-01-05")
+    rows = [(1, None, 1, 1, 1, None, D("5")), (2, None, 1, 1, 1, None, D("5")), (3, day, 1, 1, 1, None, D("5")), (4, day, None, 1, None, "Expense", D("5")),
+            (5, day, None, 1, None, None, D("5")), (5, day, None, 1, None, None, D("5")), (6, day, 2, 1, 1, None, None), (7, day, 2, 1, 1, None, None), (8, None, 2, 1, 1, None, D("5"))]
+    groups = lambda rows: sorted((r.actual_id, r.group_id, r.group_size) for r in postings.suspected_double_postings(spark.createDataFrame(rows, ACTUAL_SCHEMA)).collect())
+    assert groups(rows) == [(1, 1, 2), (2, 1, 2), (4, 4, 2), (5, 4, 2)]
+    assert groups(rows[4:6]) == groups([]) == []
+
+
+def test_only_close_transactions_are_dealt_out_by_id(spark):
+    plan = postings.suspected_double_postings(spark.createDataFrame(made_up_ledger(), ACTUAL_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("RepartitionByExpression") < plan.rindex("Window")
+
+
 def detail(spark, rows):
     """Expense rows of (month, department, category, actual, budget)."""
     return spark.createDataFrame([(d(m), d(m).year, dep, f"D{dep}", "Trade", cat, 1, "Expense", D(a), D(b), D(b) - D(a)) for m, dep, cat, a, b in rows], DETAIL)
