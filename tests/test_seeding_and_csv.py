@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import quality, sampling
-from ledgerscope.sources.csv_files import export_csv, load_staging_csv, read_csv
+from ledgerscope.sources.csv_files import export_csv, lines_with_breaks, load_staging_csv, one_record_per_line, read_csv
 from ledgerscope.sources.landing import ACTUALS_LANDING_SCHEMA, conform_types
 from tests.conftest import data_root
 
@@ -98,3 +98,19 @@ def test_samples_of_ids_that_most_rows_repeat(spark):
     for seed, n in {1: 20, 2: 45}.items():
         best = sorted(range(50), key=lambda i: hashlib.md5(f"{seed}:{i}".encode()).hexdigest())[:n]
         assert [(r.id, r.sample_rank, r.copies) for r in found[seed]] == [(i, rank, 400) for rank, i in enumerate(best, 1)]
+
+
+def test_line_breaks_in_quoted_fields_are_seen(spark, tmp_path):
+    # Made-up file contents with each kind of line end and break.
+    whole = ["", "\n", "id,name\n1,a\n", "id,name\r\n1,a\r\n", 'id,name\n1,"a,""b"""\n', 'id,name\r\n1,""\r\n']
+    broken = ['id,name\n1,"a\nb"\n', 'id,name\n1,"a\rb"\n', 'id,name\n1,"a\r\nb"\n', "id,name\r1,a\r", 'id,name\n1,"""a\n\n"""\n']
+    for i, text in enumerate(whole + broken):
+        path = tmp_path / f"{i}.csv"
+        path.write_bytes(text.encode())
+        assert one_record_per_line(spark, str(path)) == (i < len(whole)), text
+
+
+def test_quotes_are_counted_only_in_lines_that_have_any(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    plan = lines_with_breaks(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Contains") < plan.index("translate")
